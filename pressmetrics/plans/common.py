@@ -19,8 +19,24 @@ PILOT_COLUMNS = ["pilot_id", "city_id", "platform", "launch_month", "users_reach
                  "downloads_or_accesses", "feedback"]
 
 
+CLEAN_SALES_COLUMNS = SALES_COLUMNS + ["month_start", "year"]
+CLEAN_ADS_COLUMNS = ADS_COLUMNS + ["year", "quarter_number", "ad_revenue_in_inr"]
+CLEAN_READINESS_COLUMNS = READINESS_COLUMNS + ["year", "quarter_number"]
+
+
+def _already_clean(df: DataFrame, columns: list[str]) -> bool:
+    return all(c in df.columns for c in columns)
+
+
 def cleaned_sales(sales: DataFrame) -> DataFrame:
-    """Raw sales with trimmed ids, the parsed month and its year; one row per input row."""
+    """Raw sales with trimmed ids, the parsed month and its year; one row per input row.
+
+    A table cleaned before (it carries ``month_start`` and ``year``) passes
+    through unchanged, so reports over the stored cleaned table keep its year
+    partition pruning instead of re-parsing every label.
+    """
+    if _already_clean(sales, CLEAN_SALES_COLUMNS):
+        return sales.select(*CLEAN_SALES_COLUMNS)
     return sales.select(
         clean_text("edition_id").alias("edition_id"),
         clean_id("city_id").alias("city_id"),
@@ -31,6 +47,8 @@ def cleaned_sales(sales: DataFrame) -> DataFrame:
 
 def cleaned_ads(ads: DataFrame) -> DataFrame:
     """Raw ad rows with trimmed ids, year, quarter number and the INR amount."""
+    if _already_clean(ads, CLEAN_ADS_COLUMNS):
+        return ads.select(*CLEAN_ADS_COLUMNS)
     return ads.select(
         clean_text("edition_id").alias("edition_id"),
         clean_id("ad_category").alias("ad_category"),
@@ -43,6 +61,8 @@ def cleaned_ads(ads: DataFrame) -> DataFrame:
 
 def cleaned_readiness(readiness: DataFrame) -> DataFrame:
     """Readiness rows with trimmed upper-case id and label, year and quarter number."""
+    if _already_clean(readiness, CLEAN_READINESS_COLUMNS):
+        return readiness.select(*CLEAN_READINESS_COLUMNS)
     label = clean_id("quarter")
     return readiness.select(
         clean_id("city_id").alias("city_id"),

@@ -103,9 +103,9 @@ def readiness_engagement_outlier(spark: SparkSession, source, year: int = 2021,
     engagement outlier flag computed against all cities."""
     t = Tables.of(spark, source)
     readiness = cleaned_readiness(t.readiness).filter(F.col("quarter").startswith(str(year)))
-    ranked = _ranked(paired_scores(t, readiness))
-    flagged = flag_outliers(ranked, "engagement_r2", z, z_out=None)
-    chosen = top_k(flagged.filter(F.col("engagement_rank_asc") <= bottom),
+    flagged = flag_outliers(paired_scores(t, readiness), "engagement_r2", z, z_out=None)
+    ranked = _ranked(flagged)
+    chosen = top_k(ranked.filter(F.col("engagement_rank_asc") <= bottom),
                    [F.col("readiness_rank_desc").asc()], 1)
     return chosen.select(
         "city_name",

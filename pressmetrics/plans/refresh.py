@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pressmetrics.plans import (ad_reports, approximate, cleaning, digital_reports,
                                 paired_reports, print_reports, quality, trends)
 from pressmetrics.sources.sinks import write_table
-from pressmetrics.sources.tables import Tables
+from pressmetrics.sources.tables import Tables, table_path
 
 CLEANED = {
     "fact_print_sales": (cleaning.clean_print_sales, ["year"]),
@@ -55,19 +55,26 @@ def refresh_reports(spark: SparkSession, source, target: str,
                     cities: list[str] | None = None) -> DataFrame:
     """Clean all raw tables, run every audit and report and write each to its own folder.
 
-    Cleaned tables go to ``<target>/cleaned/<table>`` (facts partitioned by
-    year), results to ``<target>/reports/<job>``.  With ``cities`` the
+    Cleaned tables go to ``<target>/cleaned/<table>.parquet`` (facts
+    partitioned by year) and the reports read them from there; results to ``<target>/reports/<job>``.  With ``cities`` the
     city-listing reports run for those cities too.  Returns one row per
     written output: ``output``, ``path`` and ``rows``, counted from what was
     written.
     """
-    t = Tables.of(spark, source)
+    raw = Tables.of(spark, source)
     written: list[tuple[str, str]] = []
     for table, (job, partition_by) in CLEANED.items():
-        path = f"{target}/cleaned/{table}"
-        write_table(job(spark, t), path, partition_by)
+        path = table_path(f"{target}/cleaned", table)
+        write_table(job(spark, raw), path, partition_by)
         written.append((f"cleaned_{table}", path))
-    jobs = [(job.__name__, lambda job=job: job(spark, t)) for job in DEFAULT_JOBS]
+    # Reports read the stored cleaned facts (year filters prune partitions) and
+    # the raw dimensions; the audits read the raw facts, which they report on.
+    cleaned = Tables(spark, f"{target}/cleaned", cleaned=True, overrides={
+        "dim_city": raw.dim_city, "dim_ad_category": raw.dim_ad_category})
+    t = cleaned
+    jobs = [(job.__name__, lambda job=job: job(spark, raw if job.__module__.endswith("quality")
+                                                 or job is cleaning.city_lookup else t))
+            for job in DEFAULT_JOBS]
     if cities:
         jobs.append(("city_monthly_detail",
                      lambda: print_reports.city_monthly_detail(spark, t, cities)))

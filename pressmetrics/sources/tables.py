@@ -2,7 +2,9 @@
 
 A *source* is either a folder holding one Parquet dataset per table
 (``<source>/<name>.parquet``), ``None`` for tables registered in the session
-catalog, or an existing :class:`Tables` holder.
+catalog, or an existing :class:`Tables` holder.  A holder opened with
+``cleaned=True`` reads tables written by the cleaning jobs, which every report
+accepts in place of the raw ones.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ def table_path(source: str, name: str) -> str:
     return f"{source.rstrip('/')}/{name}.parquet"
 
 
-def load_table(spark: SparkSession, source: str | None, name: str) -> DataFrame:
-    """Read one raw table with its declared schema."""
+def load_table(spark: SparkSession, source: str | None, name: str,
+               cleaned: bool = False) -> DataFrame:
+    """Read one table: raw tables with their declared schema, cleaned ones as written."""
     if source is None:
         return spark.table(name)
     reader = spark.read
-    if name in SCHEMAS:
+    if name in SCHEMAS and not cleaned:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(source, name))
 
@@ -30,9 +33,10 @@ class Tables:
     """Lazily loaded raw tables of one source, each read at most once per plan."""
 
     def __init__(self, spark: SparkSession, source: str | None,
-                 overrides: dict[str, DataFrame] | None = None):
+                 overrides: dict[str, DataFrame] | None = None, cleaned: bool = False):
         self.spark = spark
         self.source = source
+        self.cleaned = cleaned
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     @classmethod
@@ -43,14 +47,14 @@ class Tables:
 
     def get(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = load_table(self.spark, self.source, name)
+            self._frames[name] = load_table(self.spark, self.source, name, self.cleaned)
         return self._frames[name]
 
     def with_table(self, name: str, df: DataFrame) -> "Tables":
         """A copy of this holder with one table replaced."""
         frames = dict(self._frames)
         frames[name] = df
-        return Tables(self.spark, self.source, frames)
+        return Tables(self.spark, self.source, frames, self.cleaned)
 
     @property
     def dim_city(self) -> DataFrame:
