@@ -111,3 +111,30 @@ c AS (SELECT grouping(city_name, year) AS g, city_name, year,
       FROM sales_c WHERE year IS NOT NULL GROUP BY CUBE (city_name, year))
 SELECT CASE g WHEN 0 THEN 'city_year' WHEN 1 THEN 'city' WHEN 2 THEN 'year' ELSE 'total' END
        AS level, city_name, year, net_circulation, copies_sold FROM c"""
+
+STATE_YEAR_CIRCULATION_SQL = f"""WITH {SALES_CTE},
+states AS (SELECT city_id AS state_dim_id, upper(trim(state)) AS state,
+                  upper(trim(city)) AS state_city FROM dim_city),
+y AS (SELECT states.state, year, count(DISTINCT state_city) AS city_count,
+             CAST(sum(copies_sold) AS BIGINT) AS copies_sold,
+             CAST(sum(copies_sold + copies_returned) AS BIGINT) AS copies_printed,
+             CAST(sum(net_circulation) AS BIGINT) AS net_circulation
+      FROM sales LEFT JOIN states ON sales.city_id = states.state_dim_id
+      WHERE year IS NOT NULL GROUP BY 1, 2)
+SELECT state, year, city_count, copies_sold, copies_printed, net_circulation,
+       copies_printed - net_circulation AS waste,
+       {ratio('net_circulation', 'copies_printed', 4)} AS efficiency FROM y"""
+
+EDITION_RETURN_RATE_SQL = f"""WITH {SALES_CTE},
+e AS (SELECT city_name, year, edition_id, CAST(sum(copies_sold) AS BIGINT) AS copies_sold,
+             CAST(sum(copies_returned) AS BIGINT) AS copies_returned
+      FROM sales_c WHERE year IS NOT NULL AND edition_id IS NOT NULL GROUP BY 1, 2, 3),
+c AS (SELECT *, sum(copies_sold) OVER (PARTITION BY city_name, year) AS city_sold,
+             sum(copies_returned) OVER (PARTITION BY city_name, year) AS city_returned FROM e)
+SELECT city_name, year, edition_id, copies_sold, copies_returned,
+       {ratio('copies_returned', 'copies_sold', 2, 100)} AS return_rate,
+       {ratio('city_returned', 'city_sold', 2, 100)} AS city_return_rate,
+       coalesce(copies_sold > 0 AND city_sold > 0
+                AND CAST(copies_returned AS HUGEINT) * city_sold
+                    > 1.5 * city_returned * copies_sold, false) AS high_return
+FROM c"""
