@@ -69,6 +69,22 @@ def month_start(c: "Column | str") -> Column:
     return F.coalesce(by_name, by_slash)
 
 
+
+def launch_month_start(c: "Column | str") -> Column:
+    """First day of a pilot's launch month, or NULL.
+
+    ``2021-06`` and ``2021-6`` give the year and month directly; labels the
+    sales month rule reads (``Jun-21``, ``2021/06``) are read by it.  Quarter
+    labels such as ``Q3 2021`` name no single month and, like empty labels,
+    give NULL.
+    """
+    t = F.trim(_col(c))
+    dash = r"^([0-9]{4})-([0-9]{1,2})$"
+    year = F.regexp_extract(t, dash, 1).try_cast("int")
+    month = F.regexp_extract(t, dash, 2).try_cast("int")
+    by_dash = F.when(t.rlike(dash) & month.between(1, 12), F.make_date(year, month, F.lit(1)))
+    return F.coalesce(by_dash, month_start(t))
+
 def quarter_year(c: "Column | str") -> Column:
     """Year of a quarter label: four digits starting at the first ``20``.
 

@@ -37,3 +37,12 @@ c AS (SELECT year, coalesce(nullif(upper(trim(currency)), ''), 'UNKNOWN') AS cur
 t AS (SELECT *, sum(amount_inr) OVER (PARTITION BY year) AS total FROM c)
 SELECT year, currency, rows, amount, amount_inr,
        {ratio('amount_inr', 'total', 2, 100, 2)} AS pct_of_year_inr FROM t"""
+
+CATEGORY_GROUP_SHARE_BY_YEAR_SQL = f"""WITH {ADS_CTE},
+g AS (SELECT ads.year, trim(d.category_group) AS category_group,
+             sum(ad_revenue_in_inr) AS group_revenue
+      FROM ads LEFT JOIN dim_ad_category d ON ads.ad_category = d.ad_category_id GROUP BY 1, 2),
+t AS (SELECT *, sum(group_revenue) OVER (PARTITION BY year) AS total_revenue_year FROM g)
+SELECT year, category_group, CAST(group_revenue AS DECIMAL(38,2)) AS group_revenue,
+       CAST(total_revenue_year AS DECIMAL(38,2)) AS total_revenue_year,
+       {ratio('group_revenue', 'total_revenue_year', 2, 100, 2)} AS pct_of_year_total FROM t"""

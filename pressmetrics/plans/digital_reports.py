@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pressmetrics.functions.labels import launch_month_start
 from pressmetrics.functions.numeric import exact_div, ratio, rounded
 from pressmetrics.operators.cities import attach_city_name
 from pressmetrics.operators.ranking import row_number_global, top_k
@@ -275,3 +276,28 @@ def readiness_quarterly_change(spark: SparkSession, source) -> DataFrame:
         (F.col("_i") - previous("_i", ["city_name"], order)).cast("double").alias("internet_change"),
         (F.col("_s") - previous("_s", ["city_name"], order)).cast("double")
         .alias("smartphone_change"))
+
+
+def pilot_launch_cohorts(spark: SparkSession, source) -> DataFrame:
+    """Pilot runs, reach and engagement per launch-month cohort and platform.
+
+    Pilots are grouped by the month they launched (``launch_month`` as
+    ``yyyy-MM``, NULL when the label names no single month) and by trimmed,
+    lower-case platform, to see whether later launches engaged better.
+    Engagement is the pilot rule: downloads per user reached in percent, as
+    a ratio of the rounded means.  The grouping aggregates map-side, so a
+    crowded cohort reaches the shuffle as one partial row per task.
+    """
+    t = Tables.of(spark, source)
+    pilot = t.pilot.select(
+        F.date_format(launch_month_start("launch_month"), "yyyy-MM").alias("launch_month"),
+        F.lower(F.trim("platform")).alias("platform"), "users_reached", "downloads_or_accesses")
+    per_cohort = pilot.groupBy("launch_month", "platform").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("users_reached").alias("_s_users"), F.count("users_reached").alias("_c_users"),
+        F.sum("downloads_or_accesses").alias("_s_downloads"),
+        F.count("downloads_or_accesses").alias("_c_downloads"))
+    return per_cohort.select("launch_month", "platform", F.col("_n").alias("pilots"),
+                             F.col("_s_users").alias("users_reached"),
+                             F.col("_s_downloads").alias("downloads_or_accesses"),
+                             _pilot_engagement(per_cohort).alias("engagement"))

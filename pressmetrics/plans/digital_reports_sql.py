@@ -4,7 +4,7 @@ Rounded means are carried as integer hundredths so every rounding is exact.
 """
 
 from pressmetrics.plans.sql_fragments import (CITIES_CTE, PILOT_CTE, READINESS_CTE, SALES_CTE,
-                                              round_int)
+                                              launch_month_rule, round_int)
 
 
 def _hundredths(col: str) -> str:
@@ -122,3 +122,11 @@ SELECT city_name, year, quarter_number, CAST(i_h AS DOUBLE) / 100 AS internet_pe
        CAST(i_h - lag(i_h) OVER w AS DOUBLE) / 100 AS internet_change,
        CAST(s_h - lag(s_h) OVER w AS DOUBLE) / 100 AS smartphone_change
 FROM m WINDOW w AS (PARTITION BY city_name ORDER BY year, quarter_number)"""
+
+PILOT_LAUNCH_COHORTS_SQL = f"""WITH {PILOT_CTE}
+SELECT strftime({launch_month_rule('launch_month')}, '%Y-%m') AS launch_month,
+       lower(trim(platform)) AS platform, count(*) AS pilots,
+       CAST(sum(users_reached) AS BIGINT) AS users_reached,
+       CAST(sum(downloads_or_accesses) AS BIGINT) AS downloads_or_accesses,
+       CAST({_ENGAGEMENT} AS DOUBLE) / 100 AS engagement
+FROM pilot GROUP BY 1, 2"""

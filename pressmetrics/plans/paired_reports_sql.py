@@ -141,3 +141,14 @@ SELECT names.city_name, CAST(pc.net AS BIGINT) AS net_circulation, CAST(pc.waste
        CASE WHEN c19 > 0 AND c24 > 0 THEN {pct_change('n24', 'n19')} END AS net_change_pct
 FROM names LEFT JOIN pc ON names.city_name = pc.city_name
 LEFT JOIN al ON names.city_name = al.city_name LEFT JOIN sc ON names.city_name = sc.city_name"""
+
+AD_COVERAGE_GAPS_SQL = f"""WITH {SALES_CTE}, {ADS_CTE},
+sk AS (SELECT edition_id, year, count(*) AS n FROM sales
+       WHERE edition_id IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2),
+ak AS (SELECT edition_id, year, count(*) AS n FROM ads
+       WHERE edition_id IS NOT NULL AND year IS NOT NULL GROUP BY 1, 2)
+SELECT 'sales_without_ads' AS gap, edition_id, year, n AS row_count FROM sk
+WHERE NOT EXISTS (SELECT 1 FROM ak WHERE ak.edition_id = sk.edition_id AND ak.year = sk.year)
+UNION ALL
+SELECT 'ads_without_sales' AS gap, edition_id, year, n AS row_count FROM ak
+WHERE NOT EXISTS (SELECT 1 FROM sk WHERE sk.edition_id = ak.edition_id)"""

@@ -23,6 +23,15 @@ def month_rule(label: str) -> str:
             f"THEN make_date({year}, {month}, 1) END)")
 
 
+
+def launch_month_rule(label: str) -> str:
+    t = f"trim({label})"
+    dash = "'^([0-9]{4})-([0-9]{1,2})$'"
+    year = f"TRY_CAST(regexp_extract({t}, {dash}, 1) AS INTEGER)"
+    month = f"TRY_CAST(regexp_extract({t}, {dash}, 2) AS INTEGER)"
+    return (f"coalesce(CASE WHEN regexp_matches({t}, {dash}) AND {month} BETWEEN 1 AND 12 "
+            f"THEN make_date({year}, {month}, 1) END, {month_rule(label)})")
+
 def quarter_year(label: str) -> str:
     pos = f"instr({label}, '20')"
     four = f"substr({label}, {pos}, 4)"

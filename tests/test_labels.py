@@ -5,8 +5,8 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from pressmetrics.functions.labels import (clean_id, inr_amount, is_blank, month_start,
-                                           quarter_number, quarter_year)
+from pressmetrics.functions.labels import (clean_id, inr_amount, is_blank, launch_month_start,
+                                           month_start, quarter_number, quarter_year)
 
 
 def _one_column(spark, values, type_="string"):
@@ -24,6 +24,16 @@ def test_month_rule(spark):
     assert got == cases
 
 
+def test_launch_month_rule(spark):
+    june = dt.date(2021, 6, 1)
+    cases = {"2021-06": june, "2021-6": june, " 2021-06 ": june, "Jun-21": june,
+             "2021/06": june, "2021-13": None, "2021-00": None, "Q3 2021": None,
+             "2021-06-15": None, "": None, None: None}
+    df = _one_column(spark, list(cases)).select("v", launch_month_start("v").alias("m"))
+    got = {r["v"]: r["m"] for r in df.collect()}
+    assert got == cases
+
+
 def test_quarter_rule(spark):
     cases = {"2020-Q1": (2020, 1), "Q2-2020": (2020, 2), "Qtr 4 2020": (2020, 4),
              "q1-2021": (2021, 1), "  2021-Q3": (2021, 3), "FY21 Q1": (None, 1),
