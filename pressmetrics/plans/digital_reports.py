@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmetrics.functions.labels import launch_month_start
-from pressmetrics.functions.numeric import exact_div, ratio, rounded
+from pressmetrics.functions.numeric import exact_div, pct_change, ratio, rounded
 from pressmetrics.operators.cities import attach_city_name
 from pressmetrics.operators.ranking import row_number_global, top_k
 from pressmetrics.operators.series import previous
 from pressmetrics.operators.stats import flag_outliers
-from pressmetrics.plans.common import cleaned_pilot, cleaned_readiness
+from pressmetrics.plans.common import cleaned_pilot, cleaned_readiness, cleaned_sales
 from pressmetrics.sources.tables import Tables
 
 RATES = [("internet", "internet_penetration"), ("literacy", "literacy_rate"),
@@ -301,3 +301,56 @@ def pilot_launch_cohorts(spark: SparkSession, source) -> DataFrame:
                              F.col("_s_users").alias("users_reached"),
                              F.col("_s_downloads").alias("downloads_or_accesses"),
                              _pilot_engagement(per_cohort).alias("engagement"))
+
+
+def tier_digital_readiness(spark: SparkSession, source, start: int = 2019,
+                           end: int = 2024) -> DataFrame:
+    """Readiness, pilot engagement and print decline per city tier.
+
+    A city id's tier is its ``dim_city`` tier, trimmed; cities without a tier
+    and ids with no ``dim_city`` row share the NULL tier.  ``cities`` counts
+    the tier's ``dim_city`` ids.  ``readiness`` is the mean over readiness
+    rows with all three rates of their equal-weight mean, rounded to 2
+    places.  ``engagement`` follows the pilot rule over the tier's pilot
+    rows.  ``net_change_pct`` compares the tier's net circulation in ``end``
+    with ``start``; it is NULL unless both years have sales rows.
+
+    Each table is reduced to sums and counts per city id, the pieces are
+    stacked, and only then joined to the tiers and grouped, so the join sees
+    one row per id and table.
+    """
+    t = Tables.of(spark, source)
+    dim = t.dim_city.select(F.col("city_id").alias("_dim_city_id"),
+                            F.trim(F.col("tier")).alias("tier"))
+    ids = t.dim_city.select("city_id", F.lit(1).alias("_cities"))
+    rates = ["literacy_rate", "smartphone_penetration", "internet_penetration"]
+    readiness = (cleaned_readiness(t.readiness)
+                 .filter(F.col(rates[0]).isNotNull() & F.col(rates[1]).isNotNull()
+                         & F.col(rates[2]).isNotNull())
+                 .groupBy("city_id").agg(F.sum(F.col(rates[0]) + F.col(rates[1]) + F.col(rates[2]))
+                                         .alias("_s_ready"), F.count(F.lit(1)).alias("_c_ready")))
+    pilot = cleaned_pilot(t.pilot).groupBy("city_id").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("users_reached").alias("_s_users"), F.count("users_reached").alias("_c_users"),
+        F.sum("downloads_or_accesses").alias("_s_downloads"),
+        F.count("downloads_or_accesses").alias("_c_downloads"))
+    net = F.col("net_circulation")
+    sales = cleaned_sales(t.sales).groupBy("city_id").agg(
+        F.sum(F.when(F.col("year") == start, net)).alias("_net_start"),
+        F.sum(F.when(F.col("year") == end, net)).alias("_net_end"),
+        F.count(F.when(F.col("year") == start, F.lit(1))).alias("_rows_start"),
+        F.count(F.when(F.col("year") == end, F.lit(1))).alias("_rows_end"))
+    stacked = (ids.unionByName(readiness, allowMissingColumns=True)
+                  .unionByName(pilot, allowMissingColumns=True)
+                  .unionByName(sales, allowMissingColumns=True))
+    tiered = stacked.join(dim, stacked["city_id"] == dim["_dim_city_id"], "left")
+    sums = [c for c in stacked.columns if c.startswith("_")]
+    per_tier = tiered.groupBy("tier").agg(*[F.sum(c).alias(c) for c in sums])
+    both = (F.col("_rows_start") > 0) & (F.col("_rows_end") > 0)
+    return per_tier.select(
+        "tier", F.coalesce(F.col("_cities"), F.lit(0)).cast("bigint").alias("cities"),
+        ratio(F.col("_s_ready"), F.col("_c_ready") * 3, 2, 1, 2, 0).alias("readiness"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("pilots"),
+        _pilot_engagement(per_tier).alias("engagement"),
+        F.col("_net_start").alias("net_start"), F.col("_net_end").alias("net_end"),
+        F.when(both, pct_change(F.col("_net_end"), F.col("_net_start"))).alias("net_change_pct"))

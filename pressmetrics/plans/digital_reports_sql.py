@@ -4,7 +4,7 @@ Rounded means are carried as integer hundredths so every rounding is exact.
 """
 
 from pressmetrics.plans.sql_fragments import (CITIES_CTE, PILOT_CTE, READINESS_CTE, SALES_CTE,
-                                              launch_month_rule, round_int)
+                                              launch_month_rule, pct_change, ratio, round_int)
 
 
 def _hundredths(col: str) -> str:
@@ -130,3 +130,32 @@ SELECT strftime({launch_month_rule('launch_month')}, '%Y-%m') AS launch_month,
        CAST(sum(downloads_or_accesses) AS BIGINT) AS downloads_or_accesses,
        CAST({_ENGAGEMENT} AS DOUBLE) / 100 AS engagement
 FROM pilot GROUP BY 1, 2"""
+
+TIER_DIGITAL_READINESS_SQL = f"""WITH {READINESS_CTE}, {PILOT_CTE}, {SALES_CTE},
+d AS (SELECT city_id AS did, trim(tier) AS tier FROM dim_city),
+u AS (SELECT did AS city_id, 1 AS cities, NULL AS rsum, NULL AS rcnt, NULL AS pilots,
+             NULL AS users_reached, NULL AS downloads_or_accesses, NULL AS net_start,
+             NULL AS net_end, NULL AS rows_start, NULL AS rows_end FROM d
+      UNION ALL
+      SELECT city_id, NULL, literacy_rate + smartphone_penetration + internet_penetration, 1,
+             NULL, NULL, NULL, NULL, NULL, NULL, NULL FROM readiness
+      WHERE literacy_rate IS NOT NULL AND smartphone_penetration IS NOT NULL
+        AND internet_penetration IS NOT NULL
+      UNION ALL
+      SELECT city_id, NULL, NULL, NULL, 1, users_reached, downloads_or_accesses,
+             NULL, NULL, NULL, NULL FROM pilot
+      UNION ALL
+      SELECT city_id, NULL, NULL, NULL, NULL, NULL, NULL,
+             CASE WHEN year = 2019 THEN net_circulation END,
+             CASE WHEN year = 2024 THEN net_circulation END,
+             CASE WHEN year = 2019 THEN 1 END, CASE WHEN year = 2024 THEN 1 END FROM sales),
+g AS (SELECT d.tier, count(cities) AS cities, sum(rsum) AS rsum, count(rsum) AS rcnt,
+             count(pilots) AS pilots, {_ENGAGEMENT} AS e_h,
+             CAST(sum(net_start) AS BIGINT) AS net_start, CAST(sum(net_end) AS BIGINT) AS net_end,
+             count(rows_start) AS rows_start, count(rows_end) AS rows_end
+      FROM u LEFT JOIN d ON u.city_id = d.did GROUP BY 1)
+SELECT tier, cities, {ratio('rsum', '3 * rcnt', 2, 1, 2)} AS readiness, pilots,
+       CAST(e_h AS DOUBLE) / 100 AS engagement, net_start, net_end,
+       CASE WHEN rows_start > 0 AND rows_end > 0 THEN {pct_change('net_end', 'net_start')} END
+       AS net_change_pct
+FROM g"""
