@@ -23,6 +23,26 @@ def test_find_duplicates_numbers_surplus_rows(spark):
     assert [(r["edition"], r["rn"]) for r in nulls] == [("E1", 2)]
 
 
+def test_find_duplicates_splits_large_groups(spark):
+    # One key holds most rows, with repeats; another key is small; NULL keys group together.
+    rows = ([("C1", 5, f"E{i % 7}") for i in range(60)] + [("C2", 1, "E1"), ("C2", 1, "E0")]
+            + [(None, None, "E1"), (None, None, "E1"), (None, None, None), ("C3", 2, "E9")])
+    df = spark.createDataFrame(rows, "city string, net long, edition string").repartition(5)
+    expected = {}
+    by_key = {}
+    for city, net, edition in rows:
+        by_key.setdefault((city, net), []).append(edition)
+    for key, editions in by_key.items():
+        ordered = sorted(editions, key=lambda e: (e is not None, e or ""))
+        for rn, edition in enumerate(ordered[1:], start=2):
+            expected[(key, rn)] = edition
+    for hot_rows in [1, 3, 1_000]:
+        out = find_duplicates(df, ["city", "net"], ["edition"], hot_rows=hot_rows).collect()
+        got = {((r["city"], r["net"]), r["rn"]): r["edition"] for r in out}
+        assert len(out) == len(got) == len(expected)
+        assert got == expected
+
+
 def test_flag_outliers_population_deviation(spark):
     df = spark.createDataFrame([(float(v),) for v in [50] * 7 + [10]], "e double")
     out = flag_outliers(df, "e", 2.5).collect()
