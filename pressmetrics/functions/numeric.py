@@ -46,3 +46,22 @@ def pct_change(current: Column, previous: Column, digits: int = 2, scale: int =
 def mean_exact(c: Column, scale: int = 0) -> Column:
     """Aggregate: mean of the non-NULL values as an exact decimal; NULL if none."""
     return exact_div(F.sum(c), F.count(c), scale, 0)
+
+
+def rounded_mean(total: Column, count: Column, scale: int = 0) -> Column:
+    """Mean of non-NULL values from their sum and count, rounded to 2 places, exact."""
+    return F.round(exact_div(total, count, scale, 0), 2)
+
+
+def ratio_of_means(num_mean: Column, den_mean: Column, multiplier: int = 100) -> Column:
+    """Unrounded ``multiplier * num_mean / den_mean`` of two means already rounded to
+    2 places; NULL when the denominator mean is 0 or NULL."""
+    return exact_div(num_mean * F.lit(multiplier), den_mean, 2, 2)
+
+
+def composite_score(means: list[Column]) -> Column:
+    """Unrounded equal-weight mean of means already rounded to 2 places (NULL if any is)."""
+    total = means[0]
+    for m in means[1:]:
+        total = total + m
+    return exact_div(total, F.lit(len(means)), 2, 0)

@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmetrics.functions.labels import launch_month_start
-from pressmetrics.functions.numeric import exact_div, pct_change, ratio, rounded
+from pressmetrics.functions.numeric import (composite_score, pct_change, ratio,
+                                            ratio_of_means, rounded, rounded_mean)
 from pressmetrics.operators.cities import attach_city_name
 from pressmetrics.operators.ranking import row_number_global, top_k
 from pressmetrics.operators.series import previous
@@ -28,17 +29,17 @@ RATES = [("internet", "internet_penetration"), ("literacy", "literacy_rate"),
 
 def _r2_mean(total: Column, count: Column, scale: int) -> Column:
     """Mean rounded to 2 places half away from zero, as an exact decimal."""
-    return F.round(exact_div(total, count, scale, 0), 2)
+    return rounded_mean(total, count, scale)
 
 
 def _engagement(downloads_mean: Column, users_mean: Column) -> Column:
     """Unrounded downloads per user in percent from rounded means (NULL when users is 0)."""
-    return exact_div(downloads_mean * F.lit(100), users_mean, 2, 2)
+    return ratio_of_means(downloads_mean, users_mean)
 
 
 def _readiness(i: Column, l: Column, s: Column) -> Column:
     """Unrounded equal-weight mean of three rounded rates (NULL if any is NULL)."""
-    return exact_div(i + l + s, F.lit(3), 2, 0)
+    return composite_score([i, l, s])
 
 
 def _readiness_per_id(readiness: DataFrame) -> DataFrame:

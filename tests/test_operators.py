@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pressmetrics.operators.quality import find_duplicates
 from pressmetrics.operators.ranking import row_number_global, top_k_per_group
-from pressmetrics.operators.series import period_change
+from pressmetrics.operators.series import compare_periods, consistent_decline, period_change
 from pressmetrics.operators.shares import share_of_total
 from pressmetrics.operators.stats import flag_outliers, guarded_correlation
 
@@ -102,3 +102,21 @@ def test_guarded_correlation(spark):
     out = {r["g"]: r["r"] for r in df.groupBy("g").agg(
         guarded_correlation(F.col("x"), F.col("y")).alias("r")).collect()}
     assert abs(out["a"] - 1.0) < 1e-12 and out["b"] is None and out["c"] is None
+
+
+def test_compare_periods_side_by_side(spark):
+    df = spark.createDataFrame([("A", 2019, 10), ("A", 2019, 5), ("A", 2024, 7), ("B", 2024, 3),
+                                ("B", 2020, 9), (None, 2019, 1)], "k string, y int, v long")
+    out = compare_periods(df, ["k"], "y", F.col("v"), 2019, 2024, "s", "e").collect()
+    assert {r["k"]: (r["s"], r["e"]) for r in out} == {"A": (15, 7), "B": (None, 3),
+                                                       None: (1, None)}
+
+
+def test_consistent_decline_counts_strict_falls(spark):
+    df = spark.createDataFrame([("A", 1, 10), ("A", 2, 9), ("A", 3, 9), ("A", 4, 1),
+                                ("B", 1, 5), ("B", 2, None), ("B", 3, 4), ("C", 1, 3)],
+                               "k string, t int, v long")
+    for steps, yes in [(2, {"A"}), (0, {"B", "C"}), (1, set())]:
+        out = consistent_decline(df, ["k"], ["t"], "v", steps, "flag").collect()
+        assert len(out) == 8
+        assert {r["k"] for r in out if r["flag"] == "Yes"} == yes
