@@ -27,7 +27,7 @@ WORDS = 5
 PERCENT = 75
 SMALL = 16      # up to this many differing elements, subsets of parts are enumerated in full
 PARTS = 64      # of larger sets, so many parts are used; a pair at the threshold agrees on
-                # each with probability 0.3 or more, so fewer than one in 10^9 is missed
+                # each with probability 0.29 or more, so fewer than one in 10^9 is missed
 
 
 def band_starts(percent: int) -> np.ndarray:
@@ -78,8 +78,8 @@ def signatures(items: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarra
 
 
 def parity_words(size: int) -> int:
-    """64-bit words in the parity bitmap of a set: a power of two, about a bit per element."""
-    return 1 << max(0, math.ceil(math.log2(max(size, 1) / 64)))
+    """64-bit words in the parity bitmap of a set: a power of two, two bits per element or more."""
+    return 1 << max(0, math.ceil(math.log2(max(size, 1) / 32)))
 
 
 def parity_bitmap(items: np.ndarray, words: int) -> np.ndarray:
@@ -174,14 +174,20 @@ def _near_members(percent: int):
     return find
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose shingle sets, taken from the texts again, reach the threshold."""
+def _shingled(words: int):
+    """The sorted shingle hashes of each document."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             held = [x.tobytes() for x in shingle_sets(batch.column("text"), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(held, pa.binary())], names=["doc_id", "items"])
 
+    return sets
+
+
+def _verified(items: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose shingle sets reach the threshold."""
+
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -191,9 +197,6 @@ def _verified(docs: DataFrame, pairs: DataFrame, words: int, percent: int) -> Da
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    items = cut_lineage(docs.join(wanted, "doc_id", "left_semi").select("doc_id", "text")
-                        .mapInArrow(sets, "doc_id long, items binary"))
     a = items.select(F.col("doc_id").alias("a"), F.col("items").alias("items_a"))
     b = items.select(F.col("doc_id").alias("b"), F.col("items").alias("items_b"))
     return pairs.join(a, "a").join(b, "b").mapInArrow(decide, "a long, b long")
@@ -210,8 +213,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     A text with fewer words is one shingle; a null or blank text has none and links with
     nothing.  Documents with equal sets are joined through their smallest doc_id before
-    any comparison, so masses of copies cost one row each.  Near copies are first tied to
-    the smallest candidate of theirs; after that, only candidates that aren't in one
+    any comparison, so masses of copies cost one row each.  Near copies are first compared
+    with the smallest document of each signature of theirs; after that, only candidates that aren't in one
     component yet are compared.  A repeated doc_id counts as one more copy.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -233,15 +236,17 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     b = described.toDF("b", "size_b", "map_b")
     led = members.where("rep <> leader").select(F.col("rep").alias("a"), F.col("leader").alias("b")).distinct()
     led = led.join(a, "a").join(b, "b").mapInArrow(_near_leaders(percent), "a long, b long")
-    first = cut_lineage(led.groupBy("a").agg(F.min("b").alias("b")))
-    links = cut_lineage(_verified(docs, first, words, percent))
+    # Texts are shuffled once, to take the full sets of those that share a signature.
+    items = cut_lineage(docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+                        .mapInArrow(_shingled(words), "doc_id long, items binary"))
+    links = cut_lineage(_verified(items, led, percent))
 
     tied = connected_components(links).toDF("rep", "comp")
     placed = members.drop("leader").join(tied, "rep", "left").withColumn("comp", F.coalesce("comp", "rep"))
     mixed = placed.groupBy("signature").agg(F.min("comp").alias("x"), F.max("comp").alias("y")).where("x <> y")
     placed = placed.join(mixed.select("signature"), "signature", "left_semi").join(described, "rep")
     rest = cut_lineage(in_cells(placed, "signature", "rep").mapInArrow(_near_members(percent), "a long, b long").distinct())
-    links = links.union(_verified(docs, rest, words, percent)).union(copies)
+    links = links.union(_verified(items, rest, percent)).union(copies)
     groups = connected_components(links).withColumnRenamed("id", "doc_id")
     return made.select("doc_id", "n_shingles").join(groups, "doc_id", "left").withColumn(
         "component_id", F.coalesce("component_id", "doc_id"))
