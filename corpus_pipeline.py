@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmetrics.llm import byte_bpe, language_id, ngram_join, quality_classifier, source_mixing
-from pressmetrics.llm.components import shared_folder
+from pressmetrics.llm.components import cut_lineage, join_ids, shared_folder
 from pressmetrics.llm.queries import GOOD
 
 SURE = 0.3  # below this, neither the family nor the language of a text is clear
@@ -36,16 +36,22 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest doc_id."""
-    groups = ngram_join.near_duplicate_groups(docs)
-    dropped = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: the one with the smallest doc_id.
+
+    Of rows that repeat a doc_id, any one stays.
+    """
+    groups = cut_lineage(ngram_join.near_duplicate_groups(docs).select("doc_id", "component_id"))
+    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = join_ids(docs, copies.union(repeated).distinct(), "left_anti")
+    first = join_ids(docs, repeated.join(copies, "doc_id", "left_anti"), "left_semi").dropDuplicates(["doc_id"])
+    return single.select(docs.columns).union(first.select(docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
     copies = source_mixing.mix_sources(docs).groupBy("doc_id").agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return join_ids(docs, copies).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -7,6 +7,8 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SMALL_ROWS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder of ``spark.checkpoint.dir``, which the driver and all executors share.
@@ -28,6 +30,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def join_ids(rows: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:
+    """Join wide rows with a narrow table on ``doc_id``, without moving the rows if it is small.
+
+    Up to SMALL_ROWS rows of ``ids``, some tens of megabytes, are sent to every executor;
+    beyond that, both sides are shuffled.
+    """
+    ids = cut_lineage(ids)
+    return rows.join(F.broadcast(ids) if ids.count() <= SMALL_ROWS else ids, "doc_id", how)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """The smallest id reachable from each node: (id, component_id).
 

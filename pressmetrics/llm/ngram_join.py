@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressmetrics.llm.components import connected_components, cut_lineage
+from pressmetrics.llm.components import connected_components, cut_lineage, join_ids
 from pressmetrics.llm.groups import cells, in_cells, to_meet
 from pressmetrics.llm.shingles import mix, shingle_sets
 
@@ -229,20 +229,21 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     alone = full.join(reps.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     described = alone.select(F.col("doc_id").alias("rep"), "n_shingles", "bitmap")
     signs = alone.select(F.col("doc_id").alias("rep"), F.explode("signatures").alias("signature"))
-    shared = signs.groupBy("signature").agg(F.min("rep").alias("leader"), F.max("rep").alias("last")).where("leader <> last")
-    members = cut_lineage(signs.join(shared.drop("last"), "signature").distinct())
+    shared = signs.groupBy("signature").count().where("count > 1").select("signature")
+    members = cut_lineage(signs.join(shared, "signature").distinct())
+    leaders = members.groupBy("signature").agg(F.min("rep").alias("leader"))
 
     a = described.toDF("a", "size_a", "map_a")
     b = described.toDF("b", "size_b", "map_b")
-    led = members.where("rep <> leader").select(F.col("rep").alias("a"), F.col("leader").alias("b")).distinct()
+    led = members.join(leaders, "signature").where("rep <> leader").select(F.col("rep").alias("a"), F.col("leader").alias("b")).distinct()
     led = led.join(a, "a").join(b, "b").mapInArrow(_near_leaders(percent), "a long, b long")
-    # Texts are shuffled once, to take the full sets of those that share a signature.
-    items = cut_lineage(docs.join(members.select(F.col("rep").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    # The full sets of those that share a signature are taken from the texts again.
+    items = cut_lineage(join_ids(docs, members.select(F.col("rep").alias("doc_id")).distinct(), "left_semi")
                         .mapInArrow(_shingled(words), "doc_id long, items binary"))
     links = cut_lineage(_verified(items, led, percent))
 
     tied = connected_components(links).toDF("rep", "comp")
-    placed = members.drop("leader").join(tied, "rep", "left").withColumn("comp", F.coalesce("comp", "rep"))
+    placed = members.join(tied, "rep", "left").withColumn("comp", F.coalesce("comp", "rep"))
     mixed = placed.groupBy("signature").agg(F.min("comp").alias("x"), F.max("comp").alias("y")).where("x <> y")
     placed = placed.join(mixed.select("signature"), "signature", "left_semi").join(described, "rep")
     rest = cut_lineage(in_cells(placed, "signature", "rep").mapInArrow(_near_members(percent), "a long, b long").distinct())
