@@ -23,7 +23,7 @@ from pressmetrics.llm.shingles import text_slices
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED = 500_000  # pieces whose ids a task keeps at hand
+REMEMBERED = 200_000  # pieces whose ids a task keeps at hand
 
 _NONE = 1 << 62
 
@@ -134,7 +134,7 @@ def encode_short(pieces: list[bytes], vocabulary: Vocabulary, size: int) -> list
     # A token is left where following the ends from the start arrives.
     alive = np.zeros((m, size + 2), bool)
     at = np.zeros(m, np.int64)
-    for _ in range(size):
+    while (at < n).any():
         alive[np.arange(m), at] = at < n
         at = np.where(at < n, after[np.arange(m), np.minimum(at, size)], at)
     ids, counts = token[alive[:, : size + 1]].astype(np.int32), alive.sum(axis=1)
@@ -158,8 +158,11 @@ class Pieces(dict):
         if len(self) + len(new) > REMEMBERED:
             self.clear()
             new = {piece: piece.encode() for piece in pieces}
-        for size in (4, 8, 16, 32):
-            group = [k for k, v in new.items() if size // 2 < len(v) <= size or len(v) <= size == 4]
+        groups: dict[int, list[str]] = {4: [], 8: [], 16: [], 32: []}
+        for piece, content in new.items():
+            if len(content) <= 32:
+                groups[max(4, 1 << (len(content) - 1).bit_length())].append(piece)
+        for size, group in groups.items():
             if group:
                 self.update(zip(group, encode_short([new[k] for k in group], self.vocabulary, size), strict=True))
 

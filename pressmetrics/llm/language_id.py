@@ -20,7 +20,7 @@ from pressmetrics.llm.components import cut_lineage
 from pressmetrics.llm.shingles import text_slices
 
 FEATURES = 4096
-SAMPLE = 4000   # texts to learn from, over all languages
+SAMPLE = 2000   # texts to learn from, over all languages
 EXCERPT = 80    # bytes of the short excerpts that are learned beside the whole texts
 UNDETERMINED = "und"
 
@@ -64,31 +64,36 @@ def trigram_vectors(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
 
-def linear_svm(x: np.ndarray, positive: np.ndarray, cost: float = 10.0, rounds: int = 15) -> np.ndarray:
-    """Weights, the last one being the offset, by dual coordinate descent on the hinge loss."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    sign, square = np.where(positive, 1.0, -1.0), (x * x).sum(axis=1)
-    share, weights = np.zeros(len(x)), np.zeros(x.shape[1], np.float32)
+def linear_svm(x: np.ndarray, rows: np.ndarray, positive: np.ndarray, cost: float = 10.0, rounds: int = 15) -> np.ndarray:
+    """Weights, the last one being the offset, by dual coordinate descent on the hinge loss.
+
+    Learns from some ``rows`` of ``x``, which are unit vectors; ``x`` isn't copied.
+    """
+    sign, share = np.where(positive, 1.0, -1.0), np.zeros(len(rows))
+    weights, offset = np.zeros(x.shape[1], np.float32), 0.0
     random = np.random.default_rng(3)
     for _ in range(rounds):
-        for i in random.permutation(len(x)):
-            new = min(max(share[i] - (sign[i] * float(x[i] @ weights) - 1) / square[i], 0.0), cost)
+        for i in random.permutation(len(rows)):
+            row = x[rows[i]].astype(np.float32)
+            new = min(max(share[i] - (sign[i] * (float(row @ weights) + offset) - 1) / 2, 0.0), cost)
             if new != share[i]:
-                weights += np.float32((new - share[i]) * sign[i]) * x[i]
+                step = (new - share[i]) * sign[i]
+                weights += np.float32(step) * row
+                offset += step
                 share[i] = new
-    return weights
+    return np.append(weights, np.float32(offset))
 
 
 class PairwiseSvm:
     """One machine for each two classes; the class with most wins is chosen."""
 
-    def __init__(self, x: np.ndarray, labels: np.ndarray):
-        self.classes = sorted(set(labels.tolist()))
+    def __init__(self, x: np.ndarray, rows: np.ndarray, labels: np.ndarray):
+        self.classes = sorted(set(labels[rows].tolist()))
         self.pairs = list(combinations(range(len(self.classes)), 2))
         weights = []
         for a, b in self.pairs:
-            some = np.isin(labels, [self.classes[a], self.classes[b]])
-            weights.append(linear_svm(x[some], labels[some] == self.classes[a]))
+            some = rows[np.isin(labels[rows], [self.classes[a], self.classes[b]])]
+            weights.append(linear_svm(x, some, labels[some] == self.classes[a]))
         self.weights = np.array(weights, np.float32).reshape(len(self.pairs), x.shape[1] + 1)
 
     def choose(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,8 +115,8 @@ class LanguageModel:
 
     def __init__(self, x: np.ndarray, languages: np.ndarray):
         families = np.array([family_of(x) for x in languages.tolist()])
-        self.families = PairwiseSvm(x, families)
-        self.within = {f: PairwiseSvm(x[families == f], languages[families == f]) for f in self.families.classes}
+        self.families = PairwiseSvm(x, np.arange(len(x)), families)
+        self.within = {f: PairwiseSvm(x, np.flatnonzero(families == f), languages) for f in self.families.classes}
 
     def predict(self, x: np.ndarray) -> tuple[list[str], np.ndarray]:
         family, sure = self.families.choose(x)
@@ -144,16 +149,17 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel |
                         names=["lang", "vector"])
 
     labelled = docs.where("lang is not null and text is not null").select("doc_id", "lang", F.col("text").cast("string").alias("text"))
-    counts = cut_lineage(labelled.groupBy("lang").count())
-    each = counts.select("lang", (F.lit(sample / max(1, counts.count())) / F.col("count")).alias("share"))
+    # One row per language; with more languages than samples, the rarest aren't learned.
+    counts = cut_lineage(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(sample))
+    each = F.broadcast(counts.select("lang", (F.lit(sample / max(1, counts.count())) / F.col("count")).alias("share")))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     chosen = labelled.join(each, "lang").where(place < F.col("share"))
     rows = chosen.select("lang", "text").mapInArrow(vectors, "lang string, vector binary").toArrow()
     if not rows.num_rows:
         return None
-    x = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.float16).reshape(-1, FEATURES).astype(np.float32)
-    order = np.lexsort((x[:, :64].sum(axis=1), np.array(rows.column("lang").to_pylist())))  # the same model whatever the order of tasks
-    return LanguageModel(x[order], np.array(rows.column("lang").to_pylist(), object)[order])
+    rows = rows.sort_by([("lang", "ascending"), ("vector", "ascending")])  # the same model whatever the order of tasks
+    x = np.frombuffer(b"".join(rows.column("vector").to_pylist()), np.float16).reshape(-1, FEATURES)
+    return LanguageModel(x, np.array(rows.column("lang").to_pylist(), object))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

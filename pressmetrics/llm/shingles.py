@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 SLICE_BYTES = 1 << 20  # texts are processed in slices of about this size, so memory stays flat
+SLICE_TEXTS = 512
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
@@ -97,7 +98,7 @@ def shingle_hashes(words: np.ndarray, owner: np.ndarray, n_texts: int,
 
 
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """(first, end, bytes, starts) of runs of texts that hold about SLICE_BYTES together.
+    """(first, end, bytes, starts) of runs of SLICE_TEXTS texts at most that hold about SLICE_BYTES together.
 
     A null text counts as empty.  A longer text is a run of its own and stays whole.
     """
@@ -108,7 +109,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     first = 0
     while first < len(texts):
         end = int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, side="right")) - 1
-        end = min(max(end, first + 1), len(texts))
+        end = min(max(end, first + 1), first + SLICE_TEXTS, len(texts))
         yield first, end, data[offsets[first] : offsets[end]], offsets[first : end + 1] - offsets[first]
         first = end
 
