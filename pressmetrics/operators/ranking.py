@@ -36,30 +36,15 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def row_number_global(df: DataFrame, order: list[Column], name: str,
-                      partitions: int | None = None) -> DataFrame:
-    """Number all rows 1..n in a total order without a single-partition window.
+def attach_position(chosen: DataFrame, rows: DataFrame, place: Column, name: str) -> DataFrame:
+    """The place from 1 of a few chosen rows in a total order of all rows.
 
-    Rows are range-partitioned on the order (a fixed partition count, which
-    adaptive execution leaves untouched), sorted within each partition, and
-    numbered locally; each partition's offset is the row count of the
-    partitions before it, a table with one row per partition.  ``order`` must
-    be total (end it with a unique key) so that re-running a lost task yields
-    the same numbers.
+    ``place`` is a value that orders the rows and is unique among them, such as
+    a struct that ends with a key; structs compare NULL as smallest.  The
+    chosen rows, a top-k result, are sent to all tasks, which count the rows up
+    to each, so the full set is neither sorted nor gathered.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order)
-                .sortWithinPartitions(*order)
-                .withColumn("_pid", F.spark_partition_id())
-                .withColumn("_local", F.monotonically_increasing_id()
-                            - F.shiftleft(F.col("_pid").cast("long"), 33)))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_pid").rowsBetween(
-            Window.unboundedPreceding, -1)), F.lit(0)),
-    ).select("_pid", "_offset")
-    return (ranged.join(F.broadcast(offsets), "_pid")
-                  .withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("int"))
-                  .drop("_pid", "_local", "_offset"))
+    others = rows.select(place.alias("_other"))
+    own = F.broadcast(chosen.withColumn("_own", place))
+    counted = own.join(others, F.col("_other") <= F.col("_own"))
+    return counted.groupBy(*chosen.columns).agg(F.count(F.lit(1)).cast("int").alias(name))

@@ -17,7 +17,7 @@ from pressmetrics.functions.labels import launch_month_start
 from pressmetrics.functions.numeric import (composite_score, pct_change, ratio,
                                             ratio_of_means, rounded, rounded_mean)
 from pressmetrics.operators.cities import attach_city_name
-from pressmetrics.operators.ranking import row_number_global, top_k
+from pressmetrics.operators.ranking import attach_position, top_k
 from pressmetrics.operators.series import previous
 from pressmetrics.operators.stats import flag_outliers
 from pressmetrics.plans.common import cleaned_pilot, cleaned_readiness, cleaned_sales
@@ -90,13 +90,12 @@ def paired_scores(t: Tables, readiness: DataFrame) -> DataFrame:
                  .withColumn("readiness_r2", rounded(F.col("readiness"), 2))
 
 
-def _ranked(scores: DataFrame) -> DataFrame:
-    scores = row_number_global(scores, [F.col("engagement").asc_nulls_first(),
-                                        F.col("city_name").asc_nulls_first()],
-                               "engagement_rank_asc")
-    return row_number_global(scores, [F.col("readiness").desc_nulls_last(),
-                                      F.col("city_name").asc_nulls_first()],
-                             "readiness_rank_desc")
+def _with_ranks(chosen: DataFrame, scores: DataFrame) -> DataFrame:
+    """Adds where the chosen cities stand among all, by least engagement and by most readiness."""
+    least_engaged = F.struct("engagement", "city_name")
+    readiest = F.struct(F.col("readiness").isNull(), -F.col("readiness"), "city_name")
+    chosen = attach_position(chosen, scores, least_engaged, "engagement_rank_asc")
+    return attach_position(chosen, scores, readiest, "readiness_rank_desc")
 
 
 def readiness_engagement_outlier(spark: SparkSession, source, year: int = 2021, bottom: int = 3,
@@ -106,10 +105,10 @@ def readiness_engagement_outlier(spark: SparkSession, source, year: int = 2021,
     t = Tables.of(spark, source)
     readiness = cleaned_readiness(t.readiness).filter(F.col("quarter").startswith(str(year)))
     flagged = flag_outliers(paired_scores(t, readiness), "engagement_r2", z, z_out=None)
-    ranked = _ranked(flagged)
-    chosen = top_k(ranked.filter(F.col("engagement_rank_asc") <= bottom),
-                   [F.col("readiness_rank_desc").asc()], 1)
-    return chosen.select(
+    least = top_k(flagged, [F.col("engagement").asc_nulls_first(), F.col("city_name").asc_nulls_first()],
+                  bottom)
+    chosen = top_k(least, [F.col("readiness").desc_nulls_last(), F.col("city_name").asc_nulls_first()], 1)
+    return _with_ranks(chosen, flagged).select(
         "city_name",
         F.col("readiness_r2").alias(f"readiness_score_{year}"),
         F.col("engagement_r2").alias(f"engagement_metric_{year}"),
@@ -119,13 +118,15 @@ def readiness_engagement_outlier(spark: SparkSession, source, year: int = 2021,
 def readiness_vs_engagement(spark: SparkSession, source, k: int = 5) -> DataFrame:
     """Cities with high readiness but low engagement over all quarters; first k."""
     t = Tables.of(spark, source)
-    ranked = _ranked(paired_scores(t, cleaned_readiness(t.readiness)))
-    best = top_k(ranked, [F.col("readiness_r2").desc_nulls_last(),
+    scores = paired_scores(t, cleaned_readiness(t.readiness))
+    best = top_k(scores, [F.col("readiness_r2").desc_nulls_last(),
                           F.col("engagement_r2").asc_nulls_first(),
                           F.col("city_name").asc_nulls_first()], k)
-    return best.select("city_name", F.col("readiness_r2").alias("digital_readiness"),
-                       F.col("engagement_r2").alias("pilot_engagement"),
-                       "engagement_rank_asc", "readiness_rank_desc")
+    return _with_ranks(best, scores).orderBy(
+        F.col("readiness_r2").desc_nulls_last(), F.col("engagement_r2").asc_nulls_first(),
+        F.col("city_name").asc_nulls_first()).select(
+        "city_name", F.col("readiness_r2").alias("digital_readiness"),
+        F.col("engagement_r2").alias("pilot_engagement"), "engagement_rank_asc", "readiness_rank_desc")
 
 
 def _id_scores(t: Tables) -> DataFrame:

@@ -31,20 +31,23 @@ DEFAULT_JOBS = [
     print_reports.circulation_yoy, print_reports.top_cities, print_reports.print_waste_top,
     print_reports.top_cities_share, print_reports.city_year_circulation,
     print_reports.edition_monthly_change, print_reports.top_editions_per_city,
-    print_reports.circulation_rollup,
+    print_reports.circulation_rollup, print_reports.state_year_circulation,
+    print_reports.edition_return_rate,
     ad_reports.category_concentration, ad_reports.category_growth,
     ad_reports.category_share_by_year, ad_reports.category_yoy_revenue,
-    ad_reports.currency_mix_by_year,
+    ad_reports.currency_mix_by_year, ad_reports.category_group_share_by_year,
     digital_reports.internet_growth, digital_reports.readiness_engagement_outlier,
     digital_reports.readiness_vs_engagement, digital_reports.relaunch_priority,
     digital_reports.city_readiness_scores, digital_reports.pilot_engagement_by_platform,
     digital_reports.engagement_outliers, digital_reports.readiness_quarterly_change,
+    digital_reports.pilot_launch_cohorts, digital_reports.tier_digital_readiness,
     paired_reports.city_revenue_correlation, paired_reports.circulation_roi_top,
     paired_reports.circulation_roi_trend, paired_reports.multi_year_decline,
     paired_reports.multi_year_decline_aligned, paired_reports.city_revenue_correlation_aligned,
     paired_reports.circulation_roi_top_aligned, paired_reports.circulation_roi_trend_aligned,
     paired_reports.city_year_ad_revenue, paired_reports.revenue_cube,
     paired_reports.quarterly_revenue_vs_circulation, paired_reports.city_scorecard,
+    paired_reports.ad_coverage_gaps, paired_reports.city_category_revenue_change,
     approximate.approx_distinct_editions, approximate.approx_net_quantiles,
     approximate.approx_revenue_quantiles, approximate.review_sample,
     trends.city_trend_slope, trends.net_circulation_forecast, trends.city_segments,
@@ -68,12 +71,12 @@ def refresh_reports(spark: SparkSession, source, target: str,
         write_table(job(spark, raw), path, partition_by)
         written.append((f"cleaned_{table}", path))
     # Reports read the stored cleaned facts (year filters prune partitions) and
-    # the raw dimensions; the audits read the raw facts, which they report on.
+    # the raw dimensions; the audits and the review sample show the raw facts.
     cleaned = Tables(spark, f"{target}/cleaned", cleaned=True, overrides={
         "dim_city": raw.dim_city, "dim_ad_category": raw.dim_ad_category})
     t = cleaned
     jobs = [(job.__name__, lambda job=job: job(spark, raw if job.__module__.endswith("quality")
-                                                 or job is cleaning.city_lookup else t))
+                                                 or job in (cleaning.city_lookup, approximate.review_sample) else t))
             for job in DEFAULT_JOBS]
     if cities:
         jobs.append(("city_monthly_detail",

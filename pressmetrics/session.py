@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps (load days and month ends are
 # UTC), adaptive execution for skewed cities, and ANSI arithmetic so that an
@@ -49,3 +50,18 @@ def scratch_root(spark: SparkSession) -> str:
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared checkpoint folder."""
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and store it in the shared checkpoint folder, where it outlives executors.
+
+    Only a local session may leave ``spark.checkpoint.dir`` out; it then gets a
+    temporary folder.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        if not root and not context.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="checkpoint-"))
+    return df.checkpoint()

@@ -10,22 +10,25 @@ kept as history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
-def read_versions(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all versions that were written to their end.
+
+    Spark leaves a ``_SUCCESS`` file when a write is complete.  Only a missing
+    folder counts as an empty table; any other fault is raised.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    entries = [entry.getPath() for entry in files.listStatus(folder)]
+    return [int(entry.getName().removeprefix("version=")) for entry in entries
+            if entry.getName().startswith("version=") and files.exists(entry.suffix("/_SUCCESS"))]
 
 
 def latest_version_number(spark: SparkSession, path: str) -> int | None:
-    all_versions = read_versions(spark, path)
-    if all_versions is None or "version" not in all_versions.columns:
-        return None
-    return all_versions.select(F.max("version")).first()[0]
+    return max(complete_versions(spark, path), default=None)
 
 
 def read_latest(spark: SparkSession, path: str, columns: list[str]) -> DataFrame | None:

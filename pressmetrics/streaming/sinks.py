@@ -7,14 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressmetrics.sources.versioned import read_versions, write_version
-
-
-def _version_at_most(spark: SparkSession, path: str, number: int) -> int | None:
-    versions = read_versions(spark, path)
-    if versions is None or "version" not in versions.columns:
-        return None
-    return versions.filter(F.col("version") <= number).select(F.max("version")).first()[0]
+from pressmetrics.sources.versioned import complete_versions, latest_version_number, write_version
 
 
 def upsert_batch(batch: DataFrame, epoch_id: int, target: str, keys: list[str]) -> None:
@@ -26,7 +19,8 @@ def upsert_batch(batch: DataFrame, epoch_id: int, target: str, keys: list[str])
     makes the sink exactly-once across restarts.
     """
     spark = batch.sparkSession
-    base = _version_at_most(spark, target, epoch_id)
+    base = max((n for n in complete_versions(spark, target) if n <= epoch_id), default=None)
+    batch = batch.persist()  # the keys and the rows are read apart
     if base is None:
         merged = batch
     else:
@@ -37,10 +31,29 @@ def upsert_batch(batch: DataFrame, epoch_id: int, target: str, keys: list[str])
         kept = current.join(renamed, cond, "left_anti")
         merged = kept.unionByName(batch)
     write_version(merged, target, epoch_id + 1)
+    batch.unpersist()
+
+
+def append_new_rows(batch: DataFrame, target: str, partition_by: list[str]) -> None:
+    """Append the distinct rows of ``batch`` that ``target`` doesn't hold yet.
+
+    Only stored rows within the load times of the batch are compared, so a
+    row counts as known however late it arrives, and a replayed batch adds
+    nothing.
+    """
+    spark = batch.sparkSession
+    batch = batch.distinct().persist()
+    first, last = batch.agg(F.min("reported_at"), F.max("reported_at")).first()
+    if first is not None:
+        new = batch
+        files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+        if files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(files):
+            stored = spark.read.schema(batch.schema).parquet(target).select(*batch.columns)
+            new = batch.subtract(stored.filter(F.col("reported_at").between(first, last)))
+        new.write.mode("append").partitionBy(*partition_by).parquet(target)
+    batch.unpersist()
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame:
     """The newest version of a result table written by ``upsert_batch``."""
-    versions = spark.read.parquet(target)
-    latest = versions.select(F.max("version")).first()[0]
-    return spark.read.parquet(f"{target}/version={latest}")
+    return spark.read.parquet(f"{target}/version={latest_version_number(spark, target)}")

@@ -11,8 +11,9 @@ from pressmetrics.plans import merges, merges_sql
 from pressmetrics.plans.common import cleaned_ads, cleaned_sales
 from pressmetrics.plans.quality import missing_print_sales
 from pressmetrics.sources.tables import Tables
+from pressmetrics.sources.versioned import latest_version_number, read_latest, write_version
 from pressmetrics.streaming import jobs
-from pressmetrics.streaming.sinks import read_result
+from pressmetrics.streaming.sinks import append_new_rows, read_result
 from tests.oracle import assert_same
 
 
@@ -86,3 +87,25 @@ def test_sales_stream_survives_restart_without_loss_or_repeats(spark, data_root,
     monitor = read_result(spark, quality).agg(F.sum("rows"), F.sum("missing_rows")).first()
     assert monitor[0] == spark.read.parquet(source).count()
     assert monitor[1] == missing_print_sales(spark, folder).count()
+
+
+def test_unfinished_version_is_not_read(spark, scratch):
+    path = f"{scratch}/table"
+    write_version(spark.range(5), path, 1)
+    # A write that was broken off, made up for the test: data without the mark of success.
+    write_version(spark.range(2), path, 2)
+    os.remove(f"{path}/version=2/_SUCCESS")
+    assert latest_version_number(spark, path) == 1
+    assert read_latest(spark, path, ["id"]).count() == 5
+    assert latest_version_number(spark, f"{scratch}/none") is None
+
+
+def test_rows_that_arrive_late_or_twice_are_stored_once(spark, scratch):
+    # Made-up rows: the second batch is ten days older than the first and repeats one of its rows.
+    def rows(*days):
+        return spark.createDataFrame([(d, 2021) for d in days], "day int, year int").withColumn(
+            "reported_at", F.timestamp_seconds(F.col("day") * 86_400))
+    path = f"{scratch}/feed"
+    for batch in (rows(20, 21, 21), rows(10, 21), rows(10, 21), rows(30)):
+        append_new_rows(batch, path, ["year"])
+    assert sorted(r["day"] for r in spark.read.parquet(path).collect()) == [10, 20, 21, 30]

@@ -6,7 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pressmetrics.operators.quality import find_duplicates
-from pressmetrics.operators.ranking import row_number_global, top_k_per_group
+from pressmetrics.operators.ranking import attach_position, top_k_per_group
 from pressmetrics.operators.series import compare_periods, consistent_decline, period_change
 from pressmetrics.operators.shares import share_of_total
 from pressmetrics.operators.stats import flag_outliers, guarded_correlation
@@ -36,11 +36,10 @@ def test_find_duplicates_splits_large_groups(spark):
         ordered = sorted(editions, key=lambda e: (e is not None, e or ""))
         for rn, edition in enumerate(ordered[1:], start=2):
             expected[(key, rn)] = edition
-    for hot_rows in [1, 3, 1_000]:
-        out = find_duplicates(df, ["city", "net"], ["edition"], hot_rows=hot_rows).collect()
-        got = {((r["city"], r["net"]), r["rn"]): r["edition"] for r in out}
-        assert len(out) == len(got) == len(expected)
-        assert got == expected
+    out = find_duplicates(df, ["city", "net"], ["edition"]).collect()
+    got = {((r["city"], r["net"]), r["rn"]): r["edition"] for r in out}
+    assert len(out) == len(got) == len(expected)
+    assert got == expected
 
 
 def test_flag_outliers_population_deviation(spark):
@@ -72,15 +71,16 @@ def test_shares_sum_to_100(spark):
     assert all(abs(r["s"] - 100) < 1e-4 for r in sums)
 
 
-def test_row_number_global_matches_single_window(spark):
-    rng = random.Random(5)
-    rows = [(rng.choice([None, 1.0, 2.0, 3.5]) if i % 7 else None, f"k{i:04d}") for i in range(500)]
-    df = spark.createDataFrame(rows, "score double, key string")
-    order = [F.col("score").desc_nulls_last(), F.col("key").asc()]
-    got = {r["key"]: r["rn"] for r in row_number_global(df, order, "rn", partitions=5).collect()}
-    expected = {r["key"]: r["rn"] for r in
-                df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
-    assert got == expected
+def test_positions_equal_a_single_window_for_many_rows(spark):
+    rows = spark.range(40_000).select(
+        F.when(F.col("id") % 7 > 0, F.pmod(F.xxhash64("id"), F.lit(5000))).alias("score"),
+        F.format_string("k%05d", "id").alias("key"))
+    place = F.struct(F.col("score").isNull(), -F.col("score"), "key")
+    window = Window.orderBy(F.col("score").desc_nulls_last(), "key")
+    expected = {r["key"]: r["n"] for r in rows.withColumn("n", F.row_number().over(window)).collect()}
+    chosen = rows.filter("key like '%777'")
+    got = {r["key"]: r["n"] for r in attach_position(chosen, rows, place, "n").collect()}
+    assert len(got) == 40 and all(expected[k] == n for k, n in got.items())
 
 
 def test_top_k_per_group_with_a_hot_group(spark):
