@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmetrics.llm import byte_bpe, language_id, ngram_join, quality_classifier, source_mixing
-from pressmetrics.llm.components import cut_lineage, join_ids, shared_folder
+from pressmetrics.llm.components import join_ids
 from pressmetrics.llm.queries import GOOD
+from pressmetrics.session import checkpoint_folder, cut_lineage
 
 SURE = 0.3  # below this, neither the family nor the language of a text is clear
 
@@ -73,7 +74,7 @@ STAGES = [
 def run(spark: SparkSession, source: str) -> DataFrame:
     """All stages over the ``documents`` of a folder; their tables stay in a new shared folder."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex[:12]}"
+    folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex[:12]}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, source).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")

@@ -1,33 +1,13 @@
-"""Distributed connected components over an edge table, and the lineage cut it needs."""
+"""Distributed connected components over an edge table, and joins with narrow id tables."""
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SMALL_ROWS = 1_000_000
-
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder of ``spark.checkpoint.dir``, which the driver and all executors share.
+from pressmetrics.session import cut_lineage
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and not context.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="checkpoint-"))
-    return context.getCheckpointDir()
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and store it in the shared folder, where it outlives executors."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+SMALL_ROWS = 1_000_000
 
 
 def join_ids(rows: DataFrame, ids: DataFrame, how: str = "inner") -> DataFrame:

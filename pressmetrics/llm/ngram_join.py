@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressmetrics.llm.components import connected_components, cut_lineage, join_ids
+from pressmetrics.llm.components import connected_components, join_ids
 from pressmetrics.llm.groups import cells, in_cells, to_meet
 from pressmetrics.llm.shingles import mix, shingle_sets
+from pressmetrics.session import cut_lineage
 
 WORDS = 5
 PERCENT = 75

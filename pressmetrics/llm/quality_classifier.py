@@ -62,10 +62,11 @@ class ByteNetwork:
     def scores(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """The probability of each of the concatenated texts."""
         length = np.diff(starts)
-        halves = np.maximum(2, -(-(length + WIDTH) // _HALF))  # each text ends in zeros that no other text reaches
+        halves = np.maximum(2, -(-(length + WIDTH) // _HALF))
         begins = np.concatenate([[0], np.cumsum(halves)])
         padded = np.zeros(begins[-1] * _HALF, np.uint8)
-        padded[np.arange(len(data)) + np.repeat(begins[:-1] * _HALF - starts[:-1], length)] = data
+        # Each text starts after zeros, so the last filter places of the text before don't see it.
+        padded[np.arange(len(data)) + np.repeat(begins[:-1] * _HALF + WIDTH - starts[:-1], length)] = data
         half = self.responses(padded)
         chunk = (half[:-1] + half[1:]) / 2
         # The pair of halves that spans two texts belongs to neither.
