@@ -52,16 +52,22 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and store it in the shared checkpoint folder, where it outlives executors.
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder that ``checkpoint()`` writes to.
 
     Only a local session may leave ``spark.checkpoint.dir`` out; it then gets a
     temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
-        root = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get("spark.checkpoint.dir", None)
         if not root and not context.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
         context.setCheckpointDir(root or tempfile.mkdtemp(prefix="checkpoint-"))
+    return context.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and store it in the shared folder, where it outlives executors."""
+    checkpoint_folder(df.sparkSession)
     return df.checkpoint()
