@@ -18,7 +18,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from pressmetrics.llm.shingles import text_slices
+from pressmetrics.llm.shingles import in_small_batches, text_slices
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # The split pattern that belongs to the rank files.
@@ -188,7 +188,8 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
                     [batch.column("doc_id").slice(first, end - first), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
                     names=["doc_id", "ids"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text").mapInArrow(encode, "doc_id long, ids array<int>")
+    texts = in_small_batches(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"))
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

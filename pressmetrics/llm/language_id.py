@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pressmetrics.llm.shingles import text_slices
+from pressmetrics.llm.shingles import in_small_batches, text_slices
 from pressmetrics.session import cut_lineage
 
 FEATURES = 4096
@@ -154,7 +154,7 @@ def fit_language_model(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel |
     each = F.broadcast(counts.select("lang", (F.lit(sample / max(1, counts.count())) / F.col("count")).alias("share")))
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     chosen = labelled.join(each, "lang").where(place < F.col("share"))
-    rows = chosen.select("lang", "text").mapInArrow(vectors, "lang string, vector binary").toArrow()
+    rows = in_small_batches(chosen.select("lang", "text")).mapInArrow(vectors, "lang string, vector binary").toArrow()
     if not rows.num_rows:
         return None
     rows = rows.sort_by([("lang", "ascending"), ("vector", "ascending")])  # the same model whatever the order of tasks
@@ -190,7 +190,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
     kept = docs.drop("lang_pred", "score").withColumn("text", F.col("text").cast("string"))
     schema = kept.select("*", F.lit("").alias("lang_pred"), F.lit(0.0).alias("score")).schema
-    return kept.mapInArrow(predict, schema)
+    return in_small_batches(kept).mapInArrow(predict, schema)
 
 
 def kept_for_learning(doc_id: Column) -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from pressmetrics.llm.components import connected_components, join_ids
 from pressmetrics.llm.groups import cells, in_cells, to_meet
-from pressmetrics.llm.shingles import mix, shingle_sets
+from pressmetrics.llm.shingles import in_small_batches, mix, shingle_sets
 from pressmetrics.session import cut_lineage
 
 WORDS = 5
@@ -219,7 +219,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     component yet are compared.  A repeated doc_id counts as one more copy.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    made = cut_lineage(docs.mapInArrow(
+    made = cut_lineage(in_small_batches(docs).mapInArrow(
         _described(words, percent),
         "doc_id long, n_shingles long, print_a long, print_b long, bitmap binary, signatures array<long>"))
     key = ["n_shingles", "print_a", "print_b"]

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pressmetrics.llm.shingles import text_slices
+from pressmetrics.llm.shingles import in_small_batches, text_slices
 
 SAMPLE = 3000      # labelled texts to learn from
 CHUNK = 256        # bytes of a chunk; the next one starts at its middle
@@ -129,7 +129,7 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> ByteNetwork:
     usable = labelled.where("text is not null and quality is not null")
     share = sample / max(1, usable.count())
     chosen = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
-    rows = chosen.selectExpr("doc_id", "cast(quality as int) quality", "cast(text as string) text").mapInArrow(
+    rows = in_small_batches(chosen.selectExpr("doc_id", "cast(quality as int) quality", "cast(text as string) text")).mapInArrow(
         excerpts, "doc_id long, quality int, chunks binary").toArrow().sort_by("doc_id")
     network = ByteNetwork()
     if rows.num_rows:
@@ -152,4 +152,4 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
                                              names=[*batch.schema.names, "quality_score"])
 
     kept = docs.drop("quality_score").withColumn("text", F.col("text").cast("string"))
-    return kept.mapInArrow(score, kept.withColumn("quality_score", F.lit(0.0)).schema)
+    return in_small_batches(kept).mapInArrow(score, kept.withColumn("quality_score", F.lit(0.0)).schema)

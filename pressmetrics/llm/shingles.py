@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 SLICE_BYTES = 1 << 20  # texts are processed in slices of about this size, so memory stays flat
 SLICE_TEXTS = 512
@@ -97,6 +98,17 @@ def shingle_hashes(words: np.ndarray, owner: np.ndarray, n_texts: int,
     return hashes, np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=n_texts))])
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """The same rows; from now on the session hands Python at most SLICE_TEXTS rows at a time.
+
+    Texts are long, and a batch is held by Spark and by Python at once.
+    """
+    conf, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= SLICE_TEXTS:
+        conf.set(name, SLICE_TEXTS)
+    return texts
+
+
 def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """(first, end, bytes, starts) of runs of SLICE_TEXTS texts at most that hold about SLICE_BYTES together.
 
