@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -25,6 +25,10 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 REMEMBERED = 200_000  # pieces whose ids a task keeps at hand
 
+CODED = "doc_id long, ids array<int>, decoded binary"
+
+Batches = Iterator[pa.RecordBatch]
+
 _NONE = 1 << 62
 
 
@@ -167,15 +171,11 @@ class Pieces(dict):
                 self.update(zip(group, encode_short([new[k] for k in group], self.vocabulary, size), strict=True))
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
-    """``doc_id`` and ``ids``, the token ids of the whole ``text``, each match of the pattern by itself.
-
-    There are no special tokens: their strings are ordinary text.  A null text is empty and
-    has no ids.  Rows are independent; the vocabulary is all that the tasks share.
-    """
+def _encoder(docs: DataFrame, ranks: dict[bytes, int], pattern: str) -> Callable[[Batches], Batches]:
+    """Turns batches of ``doc_id`` and ``text`` into batches of ``doc_id`` and ``ids``."""
     shared = docs.sparkSession.sparkContext.broadcast(Pieces(Vocabulary(ranks)))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         pieces, split = shared.value, regex.compile(pattern).findall  # later tasks of a worker find its pieces
         for batch in batches:
             texts = batch.column("text")
@@ -188,15 +188,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTER
                     [batch.column("doc_id").slice(first, end - first), pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids)))],
                     names=["doc_id", "ids"])
 
-    texts = in_small_batches(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return encode
 
 
-def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Adds ``decoded``, the bytes that the ``ids`` stand for, to ``doc_id`` and ``ids``.  Null ids give no bytes."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+def _decoder(docs: DataFrame, ranks: dict[bytes, int]) -> Callable[[Batches], Batches]:
+    """Adds ``decoded`` to batches of ``doc_id`` and ``ids``, one row at a time."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Batches) -> Batches:
         tokens = [b""] * (max(shared.value.values()) + 1)
         for token, rank in shared.value.items():
             tokens[rank] = token
@@ -211,4 +210,28 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*one.select(["doc_id", "ids"]).columns, pa.array([held[source].tobytes()], pa.binary())],
                                                  names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+    return decode
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return in_small_batches(docs.selectExpr("cast(doc_id as long) doc_id", "cast(text as string) text"))
+
+
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """``doc_id`` and ``ids``, the token ids of the whole ``text``, each match of the pattern by itself.
+
+    There are no special tokens: their strings are ordinary text.  A null text is empty and
+    has no ids.  Rows are independent; the vocabulary is all that the tasks share.
+    """
+    return _texts(docs).mapInArrow(_encoder(docs, ranks, pattern), "doc_id long, ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
+    """Adds ``decoded``, the bytes that the ``ids`` stand for, to ``doc_id`` and ``ids``.  Null ids give no bytes."""
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(encoded, ranks), CODED)
+
+
+def encode_and_decode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN) -> DataFrame:
+    """As :func:`decode_ids` of :func:`encode_texts`, in one Python process a task instead of two."""
+    encode, decode = _encoder(docs, ranks, pattern), _decoder(docs, ranks)
+    return _texts(docs).mapInArrow(lambda batches: decode(encode(batches)), CODED)

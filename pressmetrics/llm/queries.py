@@ -54,7 +54,7 @@ def similar_documents(spark: SparkSession, source: str) -> DataFrame:
 def token_digests(spark: SparkSession, source: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded bytes of every document."""
     ranks = byte_bpe.load_ranks()
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(_read(spark, source, "documents"), ranks), ranks)
+    coded = byte_bpe.encode_and_decode(_read(spark, source, "documents"), ranks)
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -13,8 +13,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 20  # texts are processed in slices of about this size, so memory stays flat
-SLICE_TEXTS = 512
+SLICE_BYTES = 1 << 19  # texts are processed in slices of about this size, so memory stays flat
+SLICE_TEXTS = 256
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)

@@ -64,7 +64,9 @@ def test_encoding_equals_the_public_library_and_round_trips(frame):
     r = random.Random(4)
     texts = ["".join(r.choice(["ab", "the", " ", "\n", "é", "🙂", "1", "'s", "<|endoftext|>"]) for _ in range(n)) for n in range(60)]
     texts += ["x" * 5000, "ab" * 3000, None, "", "ة فت"]
-    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(frame(list(enumerate(texts)), "doc_id long, text string"), ranks), ranks).collect()
+    docs = frame(list(enumerate(texts)), "doc_id long, text string")
+    rows = byte_bpe.encode_and_decode(docs, ranks).collect()
+    assert sorted(rows) == sorted(byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).collect())
     for row in rows:
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == public.encode_ordinary(text) and bytes(row["decoded"]) == text.encode()
