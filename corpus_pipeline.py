@@ -58,7 +58,7 @@ def mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
     ranks = byte_bpe.load_ranks()
-    coded = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks)
+    coded = byte_bpe.encode_and_decode(docs, ranks)
     return coded.select("doc_id", F.size("ids").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
