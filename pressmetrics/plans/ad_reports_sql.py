@@ -46,3 +46,11 @@ t AS (SELECT *, sum(group_revenue) OVER (PARTITION BY year) AS total_revenue_yea
 SELECT year, category_group, CAST(group_revenue AS DECIMAL(38,2)) AS group_revenue,
        CAST(total_revenue_year AS DECIMAL(38,2)) AS total_revenue_year,
        {ratio('group_revenue', 'total_revenue_year', 2, 100, 2)} AS pct_of_year_total FROM t"""
+
+AD_AMOUNT_OUTLIERS_SQL = f"""WITH {ADS_CTE},
+usual AS (SELECT edition_id, ad_category, avg(CAST(ad_revenue_in_inr AS DOUBLE)) AS usual_amount,
+                 stddev_pop(CAST(ad_revenue_in_inr AS DOUBLE)) AS deviation FROM ads GROUP BY 1, 2)
+SELECT ads.edition_id, ads.ad_category, quarter, ad_revenue, currency, reported_at, ad_revenue_in_inr, usual_amount,
+       (CAST(ad_revenue_in_inr AS DOUBLE) - usual_amount) / deviation AS z_score
+FROM ads JOIN usual USING (edition_id, ad_category)
+WHERE deviation > 0 AND abs((CAST(ad_revenue_in_inr AS DOUBLE) - usual_amount) / deviation) > 2.5"""

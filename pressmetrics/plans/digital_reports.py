@@ -218,7 +218,7 @@ def city_readiness_scores(spark: SparkSession, source) -> DataFrame:
         F.col("quarters_reported").cast("long"))
 
 
-def _pilot_engagement(df: DataFrame) -> Column:
+def engagement_of_sums(df: DataFrame) -> Column:
     users = _r2_mean(F.col("_s_users"), F.col("_c_users"), 0)
     downloads = _r2_mean(F.col("_s_downloads"), F.col("_c_downloads"), 0)
     return rounded(_engagement(downloads, users), 2)
@@ -239,7 +239,7 @@ def pilot_engagement_by_platform(spark: SparkSession, source) -> DataFrame:
     return per_city.select("city_name", "platform", F.col("_n").alias("pilots"),
                            F.col("_s_users").alias("users_reached"),
                            F.col("_s_downloads").alias("downloads_or_accesses"),
-                           _pilot_engagement(per_city).alias("engagement"))
+                           engagement_of_sums(per_city).alias("engagement"))
 
 
 def engagement_outliers(spark: SparkSession, source, z: float = 2.5) -> DataFrame:
@@ -249,7 +249,7 @@ def engagement_outliers(spark: SparkSession, source, z: float = 2.5) -> DataFram
     named = attach_city_name(per_id, t.dim_city, id_col="city_id")
     sums = [c for c in named.columns if c.startswith("_")]
     per_city = named.groupBy("city_name").agg(*[F.sum(c).alias(c) for c in sums])
-    scored = per_city.select("city_name", _pilot_engagement(per_city).alias("engagement"))
+    scored = per_city.select("city_name", engagement_of_sums(per_city).alias("engagement"))
     return flag_outliers(scored, "engagement", z).select("city_name", "engagement", "z_score",
                                                          "is_outlier")
 
@@ -302,7 +302,7 @@ def pilot_launch_cohorts(spark: SparkSession, source) -> DataFrame:
     return per_cohort.select("launch_month", "platform", F.col("_n").alias("pilots"),
                              F.col("_s_users").alias("users_reached"),
                              F.col("_s_downloads").alias("downloads_or_accesses"),
-                             _pilot_engagement(per_cohort).alias("engagement"))
+                             engagement_of_sums(per_cohort).alias("engagement"))
 
 
 def tier_digital_readiness(spark: SparkSession, source, start: int = 2019,
@@ -353,6 +353,6 @@ def tier_digital_readiness(spark: SparkSession, source, start: int = 2019,
         "tier", F.coalesce(F.col("_cities"), F.lit(0)).cast("bigint").alias("cities"),
         ratio(F.col("_s_ready"), F.col("_c_ready") * 3, 2, 1, 2, 0).alias("readiness"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("pilots"),
-        _pilot_engagement(per_tier).alias("engagement"),
+        engagement_of_sums(per_tier).alias("engagement"),
         F.col("_net_start").alias("net_start"), F.col("_net_end").alias("net_end"),
         F.when(both, pct_change(F.col("_net_end"), F.col("_net_start"))).alias("net_change_pct"))

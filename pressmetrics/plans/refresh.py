@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressmetrics.plans import (ad_reports, approximate, cleaning, digital_reports,
-                                paired_reports, print_reports, quality, trends)
+from pressmetrics.plans import (ad_reports, approximate, cleaning, digital_reports, editions,
+                                paired_reports, pilots, print_reports, quality, trends)
 from pressmetrics.sources.sinks import write_table
 from pressmetrics.sources.tables import Tables, table_path
 
@@ -50,6 +50,8 @@ DEFAULT_JOBS = [
     paired_reports.ad_coverage_gaps, paired_reports.city_category_revenue_change,
     approximate.approx_distinct_editions, approximate.approx_net_quantiles,
     approximate.approx_revenue_quantiles, approximate.review_sample,
+    ad_reports.ad_amount_outliers, editions.edition_register, editions.print_run_plan,
+    editions.circulation_change_drivers, pilots.pilot_feedback_topics, pilots.expected_engagement,
     trends.city_trend_slope, trends.net_circulation_forecast, trends.city_segments,
 ]
 
@@ -73,7 +75,7 @@ def refresh_reports(spark: SparkSession, source, target: str,
     # Reports read the stored cleaned facts (year filters prune partitions) and
     # the raw dimensions; the audits and the review sample show the raw facts.
     cleaned = Tables(spark, f"{target}/cleaned", cleaned=True, overrides={
-        "dim_city": raw.dim_city, "dim_ad_category": raw.dim_ad_category})
+        name: raw.get(name) for name in ("dim_city", "dim_ad_category", "dim_feedback_term")})
     t = cleaned
     jobs = [(job.__name__, lambda job=job: job(spark, raw if job.__module__.endswith("quality")
                                                  or job in (cleaning.city_lookup, approximate.review_sample) else t))

@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw tables.
+"""Declared schemas of the raw tables.
 
 Raw feeds are read with these schemas rather than inferred ones, so a file with
 a drifting type fails at read time instead of silently changing a report.
@@ -56,9 +56,15 @@ FACT_DIGITAL_PILOT = T.StructType([
     T.StructField("feedback", T.StringType()),
 ])
 
+DIM_FEEDBACK_TERM = T.StructType([
+    T.StructField("term", T.StringType()),
+    T.StructField("topic", T.StringType()),
+])
+
 SCHEMAS = {
     "dim_city": DIM_CITY,
     "dim_ad_category": DIM_AD_CATEGORY,
+    "dim_feedback_term": DIM_FEEDBACK_TERM,
     "fact_print_sales": FACT_PRINT_SALES,
     "fact_ad_revenue": FACT_AD_REVENUE,
     "fact_city_readiness": FACT_CITY_READINESS,
