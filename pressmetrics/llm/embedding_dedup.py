@@ -1,9 +1,10 @@
 """Near-duplicate vectors by locality-sensitive filters on the sphere.
 
 A filter is a direction; a vector passes it when it lies in the spherical cap around it.
-Similar vectors pass common filters.  The filters form a product code: each is one random
-direction in the first half of the dimensions joined with one in the second half, so the
-filters that a vector passes are listed from two short sorted lists, without trying them all.
+Similar vectors pass common filters.  The filters form product codes: each filter is one random
+direction in one half of the dimensions joined with one in the other half, so the filters
+that a vector passes are listed from two short sorted lists, without trying them all.  Vectors
+are rotated at random first, so it doesn't matter which of their dimensions hold their length.
 Vectors that meet in a filter are then compared exactly.
 """
 
@@ -11,7 +12,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -19,77 +19,115 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressmetrics.llm.components import connected_components
-from pressmetrics.llm.groups import cells, fixed_rows, in_cells, to_meet
+from pressmetrics.llm.groups import MEMBERS, cells, fixed_rows, in_cells, to_meet
 from pressmetrics.llm.vector_search import usable_vector
 from pressmetrics.session import cut_lineage
 
 COSINE = 0.95
-PASSED = 40     # filters that a vector passes on average; two at the threshold then share about 20
-TOGETHER = 16   # vectors that meet in a filter on average
+SHARED = 20     # filters that two vectors at the threshold share on average
+TOGETHER = 64   # vectors that meet in a filter on average
+CODES = 16      # product codes, each with halves of its own; a pair that is unlucky in one has the others
+LEAST_LENGTH = 16  # shorter vectors are filled up with zeros, as few dimensions hold few directions
+
+
+def cap_share(least: float, cosine: float, length: int) -> float:
+    """The share of all directions whose product with both of two unit vectors is ``least`` or more.
+
+    ``cosine`` is that of the two vectors; at 1 this is the share of a single cap.  Exact for
+    directions that are spread evenly over the sphere: their projection onto the plane of the
+    two vectors is longer than r with probability (1 - r^2)^(length / 2 - 1).
+    """
+    between = math.acos(max(-1.0, min(1.0, cosine))) / 2
+    steps = 2000
+    angle = between + (np.arange(steps) + 0.5) * (math.pi / 2 - between) / steps
+    beyond = np.maximum(0, 1 - (least / np.cos(angle)) ** 2) ** (length / 2 - 1)
+    return float(beyond.mean() * (math.pi / 2 - between) / math.pi)
 
 
 class ProductCode:
-    """Random filter directions for vectors of one length, in a number that follows the table."""
+    """Random filters for vectors of one length, in a number that follows the table.
 
-    def __init__(self, length: int, vectors: int, seed: int = 5):
-        self.half = max(1, length // 2)
-        self.size = max(8, math.isqrt(vectors * PASSED // TOGETHER))
+    Two vectors at the threshold share SHARED filters on average, whatever the length and the
+    number of vectors.  Where all vectors fit one comparison, they all pass a single filter.
+    """
+
+    def __init__(self, length: int, vectors: int, cosine: float = COSINE, seed: int = 5):
+        self.size = 0
+        if vectors <= MEMBERS or cosine <= 0:
+            return
+        full = max(length, LEAST_LENGTH)
+        low, high = 0.0, 1.0
+        for _ in range(40):
+            self.least = (low + high) / 2
+            low, high = (self.least, high) if cap_share(self.least, 1, full) > TOGETHER / vectors else (low, self.least)
+        self.size = math.ceil(math.sqrt(SHARED / cap_share(self.least, cosine, full) / CODES))
         random = np.random.default_rng([seed, length])
-        parts = [random.standard_normal((self.size, n)) for n in (self.half, max(1, length - self.half))]
-        self.parts = [x / np.linalg.norm(x, axis=1, keepdims=True) / math.sqrt(2) for x in parts]
-        share = min(0.5, PASSED / self.size**2)
-        self.least = NormalDist().inv_cdf(1 - share) / math.sqrt(length)
+        turn = np.linalg.qr(random.standard_normal((full, full)))[0][:, :length]
+        halves = [np.split(random.permutation(full), [full // 2]) for _ in range(CODES)]
+        self.parts = [np.concatenate([self._directions(random, len(half[side])) @ turn[half[side]] for half in halves])
+                      for side in (0, 1)]
+
+    def _directions(self, random: np.random.Generator, length: int) -> np.ndarray:
+        made = random.standard_normal((self.size, length))
+        return made / np.linalg.norm(made, axis=1, keepdims=True) / math.sqrt(2)
 
     def passed(self, unit: np.ndarray) -> np.ndarray:
         """The numbers of all filters within whose cap a unit vector lies."""
-        if len(unit) == 1:
-            return np.array([int(unit[0] > 0)])
-        left, right = self.parts[0] @ unit[: self.half], self.parts[1] @ unit[self.half :]
-        order = np.argsort(-right)
-        fits = np.searchsorted(-right[order], left - self.least, side="right")
-        code = np.repeat(np.arange(self.size), fits)
-        nth = np.arange(len(code)) - np.repeat(np.cumsum(fits) - fits, fits)
-        return np.sort(code * self.size + order[nth])
-
-
-def _listed(vectors: int):
-    """A row for each filter that a vector passes, with the vector and the list of them all."""
+        if not self.size:
+            return np.zeros(1, np.int64)
+        left, right = ((part @ unit).reshape(CODES, self.size) for part in self.parts)
+        order = np.argsort(-right, axis=1)
+        # Products are between -1 and 1, so steps of 4 keep the sorted lists of the codes apart.
+        apart = 4.0 * np.arange(CODES)[:, None]
+        ends = np.searchsorted((apart - np.take_along_axis(right, order, axis=1)).ravel(), (apart + left - self.least).ravel(), side="right")
+        begins = np.repeat(np.arange(CODES) * self.size, self.size)
+        fits = ends - begins
+        first = np.repeat(np.arange(CODES * self.size), fits)
+        nth = np.arange(len(first)) - np.repeat(np.cumsum(fits) - fits, fits)
+        return np.sort(first * self.size + order.ravel()[begins[first] + nth])
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """Each row at length 1."""
+    scaled = vectors.astype(np.float64)
+    scaled /= np.abs(scaled).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _listed(vectors: int, cosine: float, kind: type):
+    """A row for each filter that a vector passes, with the vector and the smaller filters that it passes."""
     codes: dict[int, ProductCode] = {}
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                ids, copies, filters, vector, others = [], [], [], [], []
+                ids, copies, filters, vector, smaller = [], [], [], [], []
                 for rep, n, values in zip(rows.column("rep").to_pylist(), rows.column("copies").to_pylist(),
                                           rows.column("embedding"), strict=True):
-                    unit = values.values.to_numpy(zero_copy_only=False).astype(np.float64)
-                    unit = unit / np.abs(unit).max()
-                    unit /= np.linalg.norm(unit)
-                    if len(unit) not in codes:
-                        codes[len(unit)] = ProductCode(len(unit), vectors)
-                    passed = codes[len(unit)].passed(unit)
-                    keys = passed + (len(unit) << 44)
+                    given = values.values.to_numpy(zero_copy_only=False).astype(kind)
+                    if len(given) not in codes:
+                        codes[len(given)] = ProductCode(len(given), vectors, cosine)
+                    keys = codes[len(given)].passed(_units(given[None])[0]) + (len(given) << 44)
                     ids += [rep] * len(keys)
                     copies += [n] * len(keys)
                     filters.append(keys)
-                    vector += [unit.tobytes()] * len(keys)
-                    others += [keys.tobytes()] * len(keys)
+                    vector += [given.tobytes()] * len(keys)
+                    smaller += [keys[:i].tobytes() for i in range(len(keys))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids, pa.int64()), pa.array(copies, pa.int64()),
                      pa.array(np.concatenate(filters) if filters else [], pa.int64()),
-                     pa.array(vector, pa.binary()), pa.array(others, pa.binary())],
-                    names=["rep", "copies", "filter", "unit", "filters"])
+                     pa.array(vector, pa.binary()), pa.array(smaller, pa.binary())],
+                    names=["rep", "copies", "filter", "vector", "smaller"])
 
     return decode
 
 
-def _met_before(lists: list[np.ndarray], current: int) -> np.ndarray:
-    """Which members also share a filter with a smaller number, where their pair is counted."""
+def _met_before(lists: list[np.ndarray]) -> np.ndarray:
+    """Which members also share one of the smaller filters listed, where their pair is counted."""
     met = np.zeros((len(lists), len(lists)), bool)
     member = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
     number = np.concatenate(lists)
-    member, number = member[number < current], number[number < current]
     names, column, count = np.unique(number, return_inverse=True, return_counts=True)
     common = np.flatnonzero(count > 1)
     for at in range(0, len(common), 2048):
@@ -103,12 +141,12 @@ def _met_before(lists: list[np.ndarray], current: int) -> np.ndarray:
     return met
 
 
-def _linked(cosine: float):
+def _linked(cosine: float, kind: type):
     """For each member of a cell: linked copies of others, and the smallest id of its cluster there."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in cells(batches, "filter"):
-            units = fixed_rows(cell.column("unit"), np.float64)
+            units = _units(fixed_rows(cell.column("vector"), kind))
             near = (units @ units.T >= cosine) & to_meet(cell)
             if not near.any():
                 continue
@@ -116,8 +154,8 @@ def _linked(cosine: float):
             some = np.flatnonzero(near.any(axis=0))
             near = near[np.ix_(some, some)]
             ids, copies = (cell.column(c).to_numpy()[some] for c in ("rep", "copies"))
-            lists = [np.frombuffer(cell.column("filters")[int(i)].as_py(), np.int64) for i in some]
-            counted = near & ~_met_before(lists, cell.column("filter")[0].as_py())
+            lists = [np.frombuffer(cell.column("smaller")[int(i)].as_py(), np.int64) for i in some]
+            counted = near & ~_met_before(lists)
             low = ids.copy()
             while True:
                 reached = np.minimum(low, np.where(near, low[None, :], np.iinfo(np.int64).max).min(axis=1))
@@ -138,17 +176,19 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFr
     one).  Vectors that are null, empty, zero or hold null or non-finite components link
     with nothing, nor do vectors of different lengths.
 
-    No reported link is below the threshold.  A pair is found when it shares a filter:
-    nearly every pair at the threshold and, in practice, all well above it.  Equal vectors
-    are one row with a count while filters are joined, and pairs are counted where they meet
-    and never written out.
+    No reported link is below the threshold.  Up to MEMBERS different vectors are all compared.
+    Of more, a pair is found when it shares a filter: at the threshold all but a few in a
+    thousand do, in tables of any size, and more alike pairs share more.  Equal vectors are one
+    row with a count while filters are joined, and pairs are counted where they meet and never
+    written out.
     """
     given = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     usable = given.where(usable_vector(F.col("embedding")) & F.exists("embedding", lambda x: x != 0))
+    kind = np.float32 if dict(given.dtypes)["embedding"] == "array<float>" else np.float64
     classes = cut_lineage(usable.groupBy("embedding").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
     made = classes.repartition("rep").mapInArrow(
-        _listed(classes.count()), "rep long, copies long, filter long, unit binary, filters binary")
-    met = cut_lineage(in_cells(cut_lineage(made), "filter", "rep").mapInArrow(_linked(cosine), "a long, b long, n long"))
+        _listed(classes.count(), cosine, kind), "rep long, copies long, filter long, vector binary, smaller binary")
+    met = cut_lineage(in_cells(cut_lineage(made), "filter", "rep").mapInArrow(_linked(cosine, kind), "a long, b long, n long"))
     links = met.groupBy(F.col("a").alias("rep")).agg(F.sum("n").alias("n"))
     groups = connected_components(met.select("a", "b")).withColumnRenamed("id", "rep")
     placed = (classes.join(links, "rep", "left").join(groups, "rep", "left")

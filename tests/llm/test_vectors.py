@@ -1,8 +1,9 @@
 """Vector search and vector deduplication against brute force."""
 
 import numpy as np
+import pytest
 
-from pressmetrics.llm.embedding_dedup import near_duplicate_vectors
+from pressmetrics.llm.embedding_dedup import ProductCode, near_duplicate_vectors
 from pressmetrics.llm.vector_search import top_k_search
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -44,6 +45,35 @@ def test_links_equal_brute_force(frame):
     assert all(rows[i]["n_links"] == 0 and rows[i]["kept"] for i, _, _ in ODD)
 
 
+def at_threshold(pairs, length, used):
+    """Pairs of unit vectors at cosine 0.95 that are zero after the first ``used`` dimensions."""
+    random = np.random.default_rng(4)
+    x, y = random.standard_normal((2, pairs, length)) * (np.arange(length) < used)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    return x, 0.95 * x + (1 - 0.95**2) ** 0.5 * y
+
+
+@pytest.mark.parametrize("vectors", [20_000, 1_000_000, 10_000_000])
+@pytest.mark.parametrize(("length", "used"), [(16, 16), (16, 8), (64, 64), (64, 32), (256, 256)])
+def test_pairs_at_the_threshold_share_filters_in_tables_of_any_size(length, used, vectors):
+    code = ProductCode(length, vectors)
+    shared = np.array([len(np.intersect1d(code.passed(x), code.passed(y))) for x, y in zip(*at_threshold(400, length, used), strict=True)])
+    assert 16 < shared.mean() < 25
+    assert (shared == 0).mean() <= 0.01
+
+
+def test_links_of_vectors_that_are_zero_in_one_half(frame):
+    x, y = at_threshold(1500, 32, 16)
+    y += 0.01 * x  # just above the threshold
+    both = np.concatenate([x, y])
+    rows = near_duplicate_vectors(frame([(i, v.tolist(), 0) for i, v in enumerate(both)], SCHEMA)).collect()
+    unit = both / np.linalg.norm(both, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - len(unit)
+    assert 0.99 * links <= sum(r["n_links"] for r in rows) <= links
+
+
 def test_empty_tables(frame):
     empty = frame([], SCHEMA)
     assert top_k_search(empty, empty).count() == 0
