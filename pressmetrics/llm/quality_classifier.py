@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from pressmetrics.llm.shingles import in_small_batches, text_slices
 
 SAMPLE = 3000      # labelled texts to learn from
+SAMPLE_BYTES = 1 << 26  # of these texts together; longer texts on average mean fewer of them
 CHUNK = 256        # bytes of a chunk; the next one starts at its middle
-CHUNKS = 6         # chunks of a text that are learned from, spread over it
 WIDTH, STEP = 8, 2  # bytes that a filter sees, and bytes between its places
 CODE, FILTERS = 8, 24
 BATCH, BATCHES = 32, 400
@@ -59,8 +59,11 @@ class ByteNetwork:
         logit = (strongest @ self.weights["output"] + self.weights["bias"]).astype(float)
         return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
-    def scores(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The probability of each of the concatenated texts."""
+    def chunks(self, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Mean responses in each chunk of the concatenated texts, each text's first chunk, and the padded data.
+
+        A chunk starts at every half chunk of the padded data; after the last text's one there is no more.
+        """
         length = np.diff(starts)
         halves = np.maximum(2, -(-(length + WIDTH) // _HALF))
         begins = np.concatenate([[0], np.cumsum(halves)])
@@ -71,36 +74,41 @@ class ByteNetwork:
         chunk = (half[:-1] + half[1:]) / 2
         # The pair of halves that spans two texts belongs to neither.
         chunk[begins[1:-1] - 1] = 0
-        strongest = np.maximum.reduceat(chunk, begins[:-1], axis=0)
-        return self.probability(strongest)
-
-    def gradients(self, chunks: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Of the log loss over texts given as (text, chunk, byte)."""
-        w, (n, per, size) = self.weights, chunks.shape
-        spots = (np.arange(0, size - WIDTH + 1, STEP)[:, None] + np.arange(WIDTH)).ravel()
-        seen = chunks.reshape(n * per, size)[:, spots].reshape(-1, WIDTH)
-        rows = w["codes"][seen].reshape(len(seen), -1)
-        found = np.maximum(rows @ w["filters"] + w["offsets"], 0)
-        mean = found.reshape(n, per, -1, FILTERS).mean(axis=2)
-        strongest, which = mean.max(axis=1), mean.argmax(axis=1)
+        return chunk, begins[:-1], padded
+
+    def scores(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """The probability of each of the concatenated texts."""
+        chunk, begins, _ = self.chunks(data, starts)
+        return self.probability(np.maximum.reduceat(chunk, begins, axis=0))
+
+    def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> dict[str, np.ndarray]:
+        """Of the log loss over whole texts; only the chunks with a filter's strongest response have a part in it."""
+        w, n = self.weights, len(texts)
+        chunk, begins, padded = self.chunks(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+        which = np.stack([a + x.argmax(axis=0) for a, x in zip(begins, np.split(chunk, begins[1:]), strict=True)])
+        strongest = np.take_along_axis(chunk, which, axis=0)
         error = (self.probability(strongest) - labels).astype(np.float32) / n
-        back = np.zeros_like(mean)
-        np.put_along_axis(back, which[:, None, :], (error[:, None] * w["output"])[:, None, :], axis=1)
-        places = found.shape[0] // (n * per)
-        moved = np.repeat(back.reshape(n * per, FILTERS) / places, places, axis=0) * (found > 0)
+        used, place = np.unique(which, return_inverse=True)
+        places = CHUNK // STEP
+        back = np.zeros((len(used), FILTERS), np.float32)
+        back[place.reshape(which.shape), np.arange(FILTERS)] = error[:, None] * w["output"] / places
+        spots = (np.arange(0, CHUNK, STEP)[:, None] + np.arange(WIDTH)).ravel()
+        seen = np.append(padded, np.zeros(WIDTH, np.uint8))[used[:, None] * _HALF + spots].reshape(-1, WIDTH)
+        rows = w["codes"][seen].reshape(len(seen), -1)
+        moved = np.repeat(back, places, axis=0) * (rows @ w["filters"] + w["offsets"] > 0)
         coded = (moved @ w["filters"].T).reshape(-1, CODE)
         codes = np.stack([np.bincount(seen.ravel(), coded[:, k], 256) for k in range(CODE)], axis=1)
         return {"codes": codes.astype(np.float32), "filters": rows.T @ moved, "offsets": moved.sum(axis=0),
                 "output": strongest.T @ error, "bias": error.sum(keepdims=True)}
 
-    def fit(self, chunks: np.ndarray, labels: np.ndarray, rate: float = 0.02) -> ByteNetwork:
+    def fit(self, texts: list[np.ndarray], labels: np.ndarray, rate: float = 0.02) -> ByteNetwork:
         """Adam over BATCHES random batches, with a falling rate."""
         random = np.random.default_rng(1)
         first = {k: np.zeros_like(v) for k, v in self.weights.items()}
         second = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for t in range(1, BATCHES + 1):
             some = random.integers(0, len(labels), BATCH)
-            for k, g in self.gradients(chunks[some], labels[some]).items():
+            for k, g in self.gradients([texts[i] for i in some], labels[some]).items():
                 first[k] = 0.9 * first[k] + 0.1 * g
                 second[k] = 0.999 * second[k] + 0.001 * g * g
                 move = first[k] / (1 - 0.9**t) / (np.sqrt(second[k] / (1 - 0.999**t)) + 1e-7)
@@ -111,30 +119,20 @@ class ByteNetwork:
 def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> ByteNetwork:
     """Learn from about ``sample`` rows of ``doc_id``, ``text`` and ``quality`` (0 or 1).
 
-    Rows are chosen by a hash of their doc_id.  Of each, at most CHUNKS chunks spread over the
-    text reach the driver.  Rows without a text or quality are left out; without any row, the
-    network stays as it starts.
+    Rows are chosen by a hash of their doc_id, and their whole texts are learned from.  They
+    reach the driver, so there are fewer rows if they would hold more than about SAMPLE_BYTES.
+    Rows without a text or quality are left out; without any row, the network stays as it starts.
     """
-    def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = []
-            for _, _, data, starts in text_slices(batch.column("text")):
-                for a, b in zip(starts[:-1], starts[1:], strict=True):
-                    text = np.zeros(max(CHUNK, b - a), np.uint8)
-                    text[: b - a] = data[a:b]
-                    at = np.linspace(0, len(text) - CHUNK, CHUNKS).astype(int)
-                    made.append(text[at[:, None] + np.arange(CHUNK)].tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("quality"), pa.array(made, pa.binary())], names=["doc_id", "quality", "chunks"])
-
-    usable = labelled.where("text is not null and quality is not null")
-    share = sample / max(1, usable.count())
+    usable = labelled.where("text is not null and quality is not null").selectExpr(
+        "doc_id", "cast(quality as int) quality", "cast(cast(text as string) as binary) text")
+    count, size = usable.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
+    share = min(sample / max(1, count), SAMPLE_BYTES / max(1, size or 0))
     chosen = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
-    rows = in_small_batches(chosen.selectExpr("doc_id", "cast(quality as int) quality", "cast(text as string) text")).mapInArrow(
-        excerpts, "doc_id long, quality int, chunks binary").toArrow().sort_by("doc_id")
+    rows = in_small_batches(chosen).toArrow().sort_by("doc_id")
     network = ByteNetwork()
     if rows.num_rows:
-        chunks = np.frombuffer(b"".join(rows.column("chunks").to_pylist()), np.uint8).reshape(-1, CHUNKS, CHUNK)
-        network.fit(chunks, rows.column("quality").to_numpy().astype(np.float32))
+        texts = [np.frombuffer(x.as_buffer(), np.uint8) for x in rows.column("text")]
+        network.fit(texts, rows.column("quality").to_numpy().astype(np.float32))
     return network
 
 

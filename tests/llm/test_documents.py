@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -149,6 +150,20 @@ def test_quality_of_unseen_documents(tables, frame):
     assert abs(alone - among) < 1e-5
 
 
+def test_quality_learns_from_every_part_of_long_texts(frame):
+    # Made-up texts of 3,000 bytes; the bad ones differ by one short passage near their start.
+    drawn = np.random.default_rng(3)
+    words = np.array(["paper", "morning", "city", "reader", "edition", "press", "letter", "column"])
+    rows = []
+    for i in range(200):
+        text = " ".join(drawn.choice(words, 600))[:3000]
+        rows.append((i, text[:300] + ("#=%$" * 50 if i % 2 else text[300:500]) + text[500:], 1 - i % 2))
+    texts = frame(rows, "doc_id long, text string, quality int")
+    network = quality_classifier.fit_quality(texts.where("doc_id < 150"))
+    found = quality_classifier.score_quality(texts.where("doc_id >= 150"), network).collect()
+    assert all((r["quality_score"] > 0.5) == (r["quality"] == 1) for r in found)
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     source = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     docs = spark.read.parquet(f"{source}/documents.parquet")
