@@ -1,8 +1,9 @@
 """Shards of equal row counts along a Hilbert curve over several metadata dimensions.
 
-Each dimension is quantised at its quantiles, and the cell of a row gets its place on the
-Hilbert curve.  Runs of the curve become shards, so each shard covers a compact region and
-its files have narrow value ranges in every dimension, which readers can prune by.
+Each dimension is quantised at its quantiles, strings by their whole value, and the cell of a
+row gets its place on the Hilbert curve.  Runs of the curve become shards, so each shard covers
+a compact region and its files have narrow value ranges in every dimension, which readers can
+prune by.
 """
 
 from __future__ import annotations
@@ -64,11 +65,26 @@ def hilbert_index(cells: list[Column], bits: int) -> Column:
     return F.aggregate(octants, start, step, lambda at: at["place"])
 
 
-def ordered_number(value: Column, kind: str) -> Column:
-    """A number that orders like the value: for a string, its first six bytes."""
-    if kind == "string":
-        return F.conv(F.rpad(F.hex(F.substring(F.encode(value, "UTF-8"), 1, 6)), 12, "0"), 16, 10).cast("double")
-    return value.cast("double")
+def string_cuts(rows: DataFrame, name: str, bits: int) -> list[str]:
+    """The first string of each cell but the lowest, where cells follow the rank of whole strings.
+
+    A string's rank is the middle of its rows among all in order, so frequent strings lie far
+    apart.  An empty cell has the first string of the next one.  Ranks are summed by ranges.
+    """
+    counts = cut_lineage(rows.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value")).agg(F.count("*").alias("n"))
+                         .repartitionByRange("value").withColumn("range", F.spark_partition_id()))
+    ranges = counts.groupBy("range").agg(F.sum("n").alias("rows")).orderBy("range").collect()
+    total = sum(r["rows"] for r in ranges)
+    if not total:
+        return []
+    earlier, before = {}, 0
+    for r in ranges:
+        earlier[r["range"]], before = before, before + r["rows"]
+    offset = F.get(F.array(*[F.lit(earlier.get(i, 0)).cast("long") for i in range(max(earlier) + 1)]), F.col("range"))
+    middle = 2 * (offset + F.sum("n").over(Window.partitionBy("range").orderBy("value"))) - F.col("n")
+    cells = counts.withColumn("cell", F.floor(middle * (1 << bits) / (2 * total)))
+    firsts = {r["cell"]: r["first"] for r in cells.groupBy("cell").agg(F.min("value").alias("first")).collect()}
+    return [firsts[min(c for c in firsts if c >= i)] for i in range(1, max(firsts) + 1)]
 
 
 def cuts_below(value: Column, cuts: list[float]) -> Column:
@@ -76,6 +92,11 @@ def cuts_below(value: Column, cuts: list[float]) -> Column:
     return F.size(F.filter(F.array(*[F.lit(float(x)) for x in cuts]).cast("array<double>"), lambda x: x < value))
 
 
+def cuts_reached(value: Column, cuts: list[str]) -> Column:
+    """How many of the cuts the string has reached; null reaches none."""
+    return F.size(F.filter(F.array(*[F.lit(x) for x in cuts]).cast("array<string>"), lambda x: x <= value))
+
+
 def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 8, bits: int = BITS) -> DataFrame:
     """Assign every document to one of ``shards`` runs of a Hilbert curve.
 
@@ -96,12 +117,14 @@ def hilbert_shards(docs: DataFrame, dimensions: list[str], shards: int = 8, bits
     sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length(text), F.lit(0)).cast("long"))
     rows = cut_lineage(sized.select(
         F.col("doc_id").cast("long").alias("doc_id"), "n_bytes", F.coalesce(F.crc32(text), F.lit(0)).alias("text_crc32"),
-        *[ordered_number(F.col(d), kinds[d]).alias(f"d{i}") for i, d in enumerate(dimensions)]))
+        *[F.col(d).cast("string" if kinds[d] == "string" else "double").alias(f"d{i}") for i, d in enumerate(dimensions)]))
 
     at = [i / (1 << bits) for i in range(1, 1 << bits)]
-    cuts = rows.agg(F.count("*"), *[F.percentile_approx(f"d{i}", at, 10_000) for i in range(len(dimensions))]).first()
-    total = cuts[0]
-    cells = [cuts_below(F.col(f"d{i}"), cut or []) for i, cut in enumerate(cuts[1:])]
+    numbers = [f"d{i}" for i, d in enumerate(dimensions) if kinds[d] != "string"]
+    total, *quantiles = rows.agg(F.count("*"), *[F.percentile_approx(d, at, 10_000) for d in numbers]).first()
+    cuts = dict(zip(numbers, quantiles, strict=True))
+    cells = [cuts_below(F.col(d), cuts[d] or []) if d in cuts else cuts_reached(F.col(d), string_cuts(rows, d, bits))
+             for d in (f"d{i}" for i in range(len(dimensions)))]
     placed = rows.select("doc_id", "n_bytes", "text_crc32", hilbert_index(cells, bits).alias("curve"),
                          F.pmod(F.xxhash64("doc_id"), F.lit(SUB_CELLS)).alias("sub"))
 

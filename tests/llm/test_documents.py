@@ -109,6 +109,13 @@ def test_shards_are_even_and_gapless(frame):
     assert hilbert_shards(frame([], SCHEMA), ["source"]).count() == 0
 
 
+def test_shards_tell_strings_with_a_common_start_apart(frame):
+    sources = ["www.example.com", "www.example.net", "www.example.org", "www.example.edu"]
+    rows = [(i, "a" * (i % 7), "en", sources[i % 4], 1) for i in range(400)]
+    placed = hilbert_shards(frame(rows, SCHEMA), ["source"], shards=4).collect()
+    assert {(r["shard"], r["doc_id"] % 4) for r in placed} == {(0, 0), (1, 3), (2, 1), (3, 2)}
+
+
 def test_license_places_and_labels(frame):
     texts = ["All rights reserved. all RIGHTS\nreserved", "rights all reserved", "Licensed under the Apache License, Version 2.0.",
              "cc-by and CC BY 4.0", None, "", "x " * 500 + "GNU General Public License", "of the and under version license 2"]
