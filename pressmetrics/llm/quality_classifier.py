@@ -125,9 +125,11 @@ def fit_quality(labelled: DataFrame, sample: int = SAMPLE) -> ByteNetwork:
     """
     usable = labelled.where("text is not null and quality is not null").selectExpr(
         "doc_id", "cast(quality as int) quality", "cast(cast(text as string) as binary) text")
-    count, size = usable.agg(F.count("*"), F.sum(F.octet_length("text").cast("long"))).first()
-    share = min(sample / max(1, count), SAMPLE_BYTES / max(1, size or 0))
-    chosen = usable.where(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000)) < share * 1_000_000)
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1_000_000))
+    share = sample / max(1, usable.count())
+    # Only the sampled texts are measured, so the others aren't moved.
+    size = usable.where(place < share * 1_000_000).agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    chosen = usable.where(place < share * min(1, SAMPLE_BYTES / max(1, size)) * 1_000_000)
     rows = in_small_batches(chosen).toArrow().sort_by("doc_id")
     network = ByteNetwork()
     if rows.num_rows:
