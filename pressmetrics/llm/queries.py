@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressmetrics.llm import (byte_bpe, embedding_dedup, hilbert_sharding, language_id, license_scan, ngram_join,
-                              quality_classifier, source_mixing, url_blocking, vector_search)
+from pressmetrics.llm import (byte_bpe, divergence_audit, embedding_dedup, hilbert_sharding, language_id, lexical_search,
+                              license_scan, ngram_join, quality_classifier, source_mixing, toxicity, url_blocking, vector_search)
 
-GOOD = 0.7  # quality score from which a document counts as good
+GOOD = 0.7   # quality score from which a document counts as good
+TOXIC = 0.5  # toxicity from which a document counts as toxic
 
 
 def _read(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -89,3 +90,22 @@ def document_shards(spark: SparkSession, source: str) -> DataFrame:
     placed = hilbert_sharding.hilbert_shards(_read(spark, source, "documents"), ["source", "lang", "n_bytes"], shards=8)
     return placed.select("doc_id", (F.col("n_bytes") + 1).alias("size"), "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "curve")
+
+
+def documents_for_items(spark: SparkSession, source: str) -> DataFrame:
+    """The ten documents whose words match each benchmark item best."""
+    return lexical_search.ranked_search(_read(spark, source, "documents"), _read(spark, source, "benchmark"), k=10)
+
+
+def source_differences(spark: SparkSession, source: str) -> DataFrame:
+    """How the sources of each language differ, and by which words."""
+    return divergence_audit.source_divergence(_read(spark, source, "documents"))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """The toxicity of every document, learned from four fifths of the labelled ones."""
+    docs = _read(spark, source, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    machine = toxicity.fit_toxicity(docs.where(~held_out).join(_read(spark, source, "labels").select("doc_id", "toxic"), "doc_id"))
+    return toxicity.score_toxicity(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
