@@ -106,6 +106,6 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     """The toxicity of every document, learned from four fifths of the labelled ones."""
     docs = _read(spark, source, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    machine = toxicity.fit_toxicity(docs.where(~held_out).join(_read(spark, source, "labels").select("doc_id", "toxic"), "doc_id"))
+    machine = toxicity.fit_toxicity(docs, _read(spark, source, "labels").where(~held_out))
     return toxicity.score_toxicity(docs, machine).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))

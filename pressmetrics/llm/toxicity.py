@@ -137,24 +137,25 @@ def leaning_terms(terms: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     return known[ratio >= LEANING]
 
 
-def fit_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
-    """Learn from about ``sample`` toxic and as many other rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> FactorizationMachine:
+    """Learn from about ``sample`` toxic and as many other texts of ``docs`` (``doc_id``, ``text``).
 
-    Rows are chosen by a hash of their doc_id, and their whole texts are learned from.  They reach
-    the driver, so there are fewer if those of a kind would hold more than about SAMPLE_BYTES.  Rows
-    without a text or label are left out; without any row, every text gets the same score.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).  Its rows are chosen by a hash of their doc_id
+    before they meet the texts, so no other text is moved.  The chosen texts reach the driver
+    whole; there are fewer if those of a kind would hold more than about SAMPLE_BYTES.  Rows without
+    an id, text or label are left out; without any row, every text gets the same score.
     """
-    usable = labelled.where("text is not null and toxic is not null").selectExpr(
-        "doc_id", "cast(toxic as int) toxic", "cast(cast(text as string) as binary) text")
     place = F.pmod(F.xxhash64("doc_id", F.lit(2)), F.lit(1_000_000))
-    counts = dict(usable.groupBy("toxic").count().collect())
+    usable = labels.where("doc_id is not null and toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     share = F.lit(0.0)
-    for kind, n in counts.items():
+    for kind, n in usable.groupBy("toxic").count().collect():
         share = F.when(F.col("toxic") == kind, sample / n).otherwise(share)
-    chosen = usable.where(place < share * 1_000_000)
-    sizes = dict(chosen.groupBy("toxic").agg(F.sum(F.octet_length("text").cast("long"))).collect())
+    chosen = usable.withColumn("part", place / (share * 1_000_000)).where("part < 1")
+    # The ids are at most about twice the sample, so they are sent to the texts.
+    found = docs.where("text is not null").selectExpr("doc_id", "cast(cast(text as string) as binary) text").join(F.broadcast(chosen), "doc_id")
+    sizes = dict(found.groupBy("toxic").agg(F.sum(F.octet_length("text").cast("long"))).collect())
     fits = min([1.0, *(SAMPLE_BYTES / max(1, n) for n in sizes.values())])
-    rows = in_small_batches(chosen.where(place < share * fits * 1_000_000)).toArrow().sort_by("doc_id")
+    rows = in_small_batches(found.where(F.col("part") < fits)).toArrow().sort_by("doc_id")
     if not rows.num_rows:
         return FactorizationMachine(np.zeros(0, np.uint64))
     terms, before = [], [np.zeros(1, np.int64)]

@@ -124,7 +124,7 @@ def test_toxicity_of_unseen_documents(spark, frame):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
     learn = F.crc32(F.col("doc_id").cast("string")) % 5 != 0
-    machine = toxicity.fit_toxicity(docs.where(learn).join(labels, "doc_id"))
+    machine = toxicity.fit_toxicity(docs, labels.where(learn))
     rows = toxicity.score_toxicity(docs.where(~learn).join(labels, "doc_id"), machine).collect()
     toxic, other = ([r["toxicity"] >= 0.5 for r in rows if r["toxic"] == kind] for kind in (1, 0))
     assert sum(toxic) > 0.85 * len(toxic) and sum(other) < 0.01 * len(other)
@@ -142,7 +142,7 @@ def test_toxicity_of_pairs_of_words_and_of_long_texts(frame):
         text[len(text) // 2 : len(text) // 2] = ["zworm"] * (i % 4 in (1, 3)) + ["yfolk"] * (i % 4 in (2, 3))
         rows.append((i, " ".join(text), int(i % 4 == 3)))
     texts = frame(rows, "doc_id long, text string, toxic int")
-    machine = toxicity.fit_toxicity(texts.where("doc_id < 1000"))
+    machine = toxicity.fit_toxicity(texts, texts.where("doc_id < 1000"))
     found = toxicity.score_toxicity(texts.where("doc_id >= 1000"), machine).collect()
     assert all((r["toxicity"] >= 0.5) == (r["toxic"] == 1) for r in found)
     filler = " ".join(r.choices(words, k=60_000))
@@ -153,6 +153,6 @@ def test_toxicity_of_pairs_of_words_and_of_long_texts(frame):
 
 def test_toxicity_without_labels(frame):
     none = frame([], "doc_id long, text string, toxic int")
-    machine = toxicity.fit_toxicity(none)
+    machine = toxicity.fit_toxicity(none, none)
     assert toxicity.score_toxicity(none, machine).count() == 0
     assert 0 <= toxicity.score_toxicity(frame([(1, "a")], "doc_id long, text string"), machine).first()["toxicity"] < 0.5
