@@ -1,4 +1,4 @@
-"""Declared schemas of the raw tables.
+"""Declared schemas of the raw and the cleaned tables.
 
 Raw feeds are read with these schemas rather than inferred ones, so a file with
 a drifting type fails at read time instead of silently changing a report.
@@ -70,3 +70,16 @@ SCHEMAS = {
     "fact_city_readiness": FACT_CITY_READINESS,
     "fact_digital_pilot": FACT_DIGITAL_PILOT,
 }
+
+# Cleaned tables as stored; their partition columns are declared like the others, since an empty
+# table, or one whose labels all failed to parse, has nothing to infer them from.
+CLEANED_SCHEMAS = {
+    "fact_print_sales": T.StructType([
+        *FACT_PRINT_SALES, T.StructField("month_start", T.DateType()), T.StructField("year", T.IntegerType())]),
+    "fact_ad_revenue": T.StructType([
+        *FACT_AD_REVENUE, T.StructField("year", T.IntegerType()), T.StructField("quarter_number", T.IntegerType()),
+        T.StructField("ad_revenue_in_inr", T.DecimalType(20, 2))]),
+    "fact_city_readiness": T.StructType([
+        *FACT_CITY_READINESS, T.StructField("year", T.IntegerType()), T.StructField("quarter_number", T.IntegerType())]),
+    "fact_digital_pilot": FACT_DIGITAL_PILOT,
+}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pressmetrics.sources.schemas import SCHEMAS
+from pressmetrics.sources.schemas import CLEANED_SCHEMAS, SCHEMAS
 
 
 def table_path(source: str, name: str) -> str:
@@ -20,13 +20,13 @@ def table_path(source: str, name: str) -> str:
 
 def load_table(spark: SparkSession, source: str | None, name: str,
                cleaned: bool = False) -> DataFrame:
-    """Read one table: raw tables with their declared schema, cleaned ones as written."""
+    """Read one raw or cleaned table with its declared schema; a table without one as written."""
     if source is None:
         return spark.table(name)
-    reader = spark.read
-    if name in SCHEMAS and not cleaned:
-        reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(source, name))
+    schema = (CLEANED_SCHEMAS if cleaned else SCHEMAS).get(name)
+    if schema is None:
+        return spark.read.parquet(table_path(source, name))
+    return spark.read.schema(schema).parquet(table_path(source, name)).select(*schema.names)
 
 
 class Tables:

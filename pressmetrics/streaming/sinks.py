@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressmetrics.sources.versioned import complete_versions, latest_version_number, write_version
 
+_DAY = 86_400_000_000  # microseconds
+
 
 def upsert_batch(batch: DataFrame, epoch_id: int, target: str, keys: list[str]) -> None:
     """Replace the rows of ``keys`` present in ``batch`` and write version ``epoch_id + 1``.
@@ -34,26 +36,53 @@ def upsert_batch(batch: DataFrame, epoch_id: int, target: str, keys: list[str])
     batch.unpersist()
 
 
+def load_days(batch: DataFrame) -> Column:
+    """A condition for rows loaded on one of the UTC days on which rows of ``batch`` were.
+
+    It is made of ranges of ``reported_at``, one for each run of days, so the scan skips files
+    and row groups of all other days.  The days are bounded by the calendar, not by the rows.
+    """
+    day = F.floor(F.unix_micros("reported_at") / F.lit(_DAY)).cast("long")
+    days = sorted(r[0] for r in batch.select(day).distinct().collect() if r[0] is not None)
+    ranges: list[list[int]] = []
+    for d in days:
+        if ranges and ranges[-1][1] == d:
+            ranges[-1][1] = d + 1
+        else:
+            ranges.append([d, d + 1])
+    loaded = F.col("reported_at")
+    bounds = [(loaded >= F.timestamp_micros(F.lit(start * _DAY))) & (loaded < F.timestamp_micros(F.lit(end * _DAY))) for start, end in ranges]
+    return reduce(lambda x, y: x | y, bounds, F.lit(False))
+
+
 def append_new_rows(batch: DataFrame, target: str, partition_by: list[str]) -> None:
     """Append the distinct rows of ``batch`` that ``target`` doesn't hold yet.
 
-    Only stored rows within the load times of the batch are compared, so a
-    row counts as known however late it arrives, and a replayed batch adds
-    nothing.
+    Each row is compared with the stored rows of its own load day and partitions only.  So a row
+    counts as known however late it arrives, a replayed batch adds nothing, and one very late
+    row doesn't cause a read of the days between.
     """
     spark = batch.sparkSession
     batch = batch.distinct().persist()
-    first, last = batch.agg(F.min("reported_at"), F.max("reported_at")).first()
-    if first is not None:
+    if not batch.isEmpty():
         new = batch
         files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
         if files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(files):
-            stored = spark.read.schema(batch.schema).parquet(target).select(*batch.columns)
-            new = batch.subtract(stored.filter(F.col("reported_at").between(first, last)))
+            new = batch.subtract(stored_alike(batch, target, partition_by))
         new.write.mode("append").partitionBy(*partition_by).parquet(target)
     batch.unpersist()
 
 
+def stored_alike(batch: DataFrame, target: str, partition_by: list[str]) -> DataFrame:
+    """The stored rows that may equal one of ``batch``: those of its load days and partitions."""
+    stored = batch.sparkSession.read.schema(batch.schema).parquet(target).select(*batch.columns)
+    for column in partition_by:
+        values = [r[0] for r in batch.select(column).distinct().collect()]
+        alike = F.col(column).isin([v for v in values if v is not None])
+        stored = stored.filter(alike | F.col(column).isNull() if None in values else alike)
+    return stored.filter(load_days(batch) | F.col("reported_at").isNull())
+
+
 def read_result(spark: SparkSession, target: str) -> DataFrame:
     """The newest version of a result table written by ``upsert_batch``."""
     return spark.read.parquet(f"{target}/version={latest_version_number(spark, target)}")

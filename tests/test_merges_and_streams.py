@@ -1,5 +1,6 @@
 """Merges are idempotent and order-free; validation matches SQL; streams survive restarts."""
 
+import datetime as dt
 import math
 import os
 
@@ -7,13 +8,17 @@ import pyarrow.parquet as pq
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pressmetrics.plans import merges, merges_sql
+from pressmetrics.operators.cities import city_names
+from pressmetrics.plans import cleaning, editions, merges, merges_sql
 from pressmetrics.plans.common import cleaned_ads, cleaned_sales
 from pressmetrics.plans.quality import missing_print_sales
+from pressmetrics.sources.partitioned import unused_folders
+from pressmetrics.sources.schemas import CLEANED_SCHEMAS
 from pressmetrics.sources.tables import Tables
 from pressmetrics.sources.versioned import latest_version_number, read_latest, write_version
 from pressmetrics.streaming import jobs
-from pressmetrics.streaming.sinks import append_new_rows, read_result
+from pressmetrics.streaming.sinks import append_new_rows, read_result, stored_alike
+from tests.made_up import T0, ad, sale, tables
 from tests.oracle import assert_same
 
 
@@ -35,8 +40,9 @@ def test_sales_merge_is_idempotent_and_order_free(spark, tables_dir, scratch):
         [F.col(c).desc_nulls_last() for c in ("reported_at", "net_circulation", "copies_sold",
                                               "city_id", "month", "copies_returned")])
     assert right.exceptAll(expected).count() == 0 and expected.exceptAll(right).count() == 0
-    rejected = spark.read.parquet(f"{scratch}/one_rejected").count()
-    assert rejected > 0
+    unkeyed = cleaned_sales(sales).filter("edition_id is null or month_start is null").distinct()
+    aside = merges.rejected_rows(spark, f"{scratch}/one", unkeyed.schema)
+    assert aside.exceptAll(unkeyed).count() == 0 and unkeyed.exceptAll(aside).count() == 0
 
 
 def test_ads_merge_meets_quarter_label_variants(spark, tables_dir, scratch):
@@ -54,7 +60,7 @@ def test_ads_merge_meets_quarter_label_variants(spark, tables_dir, scratch):
 def test_quarantine_matches_reference_sql(spark, tables_dir, scratch):
     out = merges.quarantine_print_sales(spark, tables_dir, f"{scratch}/q")
     assert_same(out, tables_dir, merges_sql.QUARANTINE_PRINT_SALES_SQL)
-    passing = spark.read.parquet(f"{scratch}/q/clean").count()
+    passing = spark.read.parquet(f"{scratch}/q/outcome=clean").count()
     total = Tables.of(spark, tables_dir).sales.count()
     assert passing + out.count() == total
     assert_same(merges.quarantine_ad_revenue(spark, tables_dir), tables_dir,
@@ -89,6 +95,87 @@ def test_sales_stream_survives_restart_without_loss_or_repeats(spark, data_root,
     assert monitor[1] == missing_print_sales(spark, folder).count()
 
 
+def _files(folder):
+    return {f"{at}/{name}" for at, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_a_batch_of_one_year_leaves_other_years_files_alone(spark, scratch):
+    # Made-up rows of two years, then a restatement in one of them.
+    first = tables(spark, sales=[sale("ED1", "C000001", "Jan-21", 5, 1, 4), sale("ED1", "C000001", "Jan-22", 6, 1, 5)]).sales
+    later = tables(spark, sales=[sale("ED1", "C000001", "2022/01", 7, 1, 6, T0 + dt.timedelta(days=1))]).sales
+    merges.merge_print_sales(spark, first, f"{scratch}/t")
+    before = _files(f"{scratch}/t/data")
+    merged = merges.merge_print_sales(spark, later, f"{scratch}/t")
+    added = _files(f"{scratch}/t/data") - before
+    assert added and all("/year=2022/" in f for f in added)
+    assert {os.path.dirname(f) for f in merged.inputFiles()} == {
+        "file://" + os.path.dirname(f) for f in added | {f for f in before if "/year=2021/" in f}}
+    assert {(r["year"], r["net_circulation"]) for r in merged.collect()} == {(2021, 4), (2022, 6)}
+    old = [f for f in before if "/year=2022/" in f]
+    assert unused_folders(spark, f"{scratch}/t") == sorted({os.path.dirname(f) for f in old})
+
+
+def test_history_of_a_small_batch_leaves_most_buckets_alone(spark, scratch, data_root):
+    sales = Tables.of(spark, os.path.join(data_root, "odd")).sales
+    edition = F.trim("edition_id") == "ED00000007"
+    late = sales.filter(edition)
+    rest = sales.exceptAll(late)
+    whole = editions.merge_sales_history(spark, sales, f"{scratch}/whole")
+    editions.merge_sales_history(spark, rest, f"{scratch}/parts")
+    before = _files(f"{scratch}/parts/data")
+    history = editions.merge_sales_history(spark, late, f"{scratch}/parts")
+    added = {f.split("/bucket=")[1].split("/")[0] for f in _files(f"{scratch}/parts/data") - before}
+    assert len(added) == 1 and len({f.split("/bucket=")[1].split("/")[0] for f in before}) > 20
+    assert history.exceptAll(whole).count() == 0 and whole.exceptAll(history).count() == 0
+
+
+def test_empty_and_unparsed_feeds_keep_their_columns_and_types(spark, scratch):
+    raw = {"none": tables(spark), "unparsed": tables(
+        spark, sales=[sale(None, None, "n/a", 1, 1, 0)], ads=[ad("ED1", "A001", "n/a", 5)])}
+    for name, t in raw.items():
+        rows = 0 if name == "none" else 1
+        for job, table in ((cleaning.clean_print_sales, "fact_print_sales"), (cleaning.clean_ad_revenue, "fact_ad_revenue")):
+            job(spark, t, f"{scratch}/{name}/{table}.parquet")
+            stored = Tables(spark, f"{scratch}/{name}", cleaned=True).get(table)
+            for read in (stored, job(spark, t, f"{scratch}/{name}_again/{table}")):
+                assert read.schema == CLEANED_SCHEMAS[table] and read.count() == rows
+        merged = merges.merge_print_sales(spark, t.sales, f"{scratch}/{name}/merged")
+        assert merged.columns == merges.UPSERT_SALES_COLUMNS and merged.count() == 0 and merged.schema["year"].dataType.simpleString() == "int"
+        assert merges.merge_ad_revenue(spark, t.ads, f"{scratch}/{name}/merged_ads").count() == 0
+        assert editions.merge_sales_history(spark, t.sales, f"{scratch}/{name}/history").count() == 0
+        assert merges.quarantine_print_sales(spark, t, f"{scratch}/{name}/split").count() == rows
+    sold = tables(spark, sales=[sale("ED1", "C000001", "Jan-21", 5, 1, 4)]).sales
+    assert merges.merge_print_sales(spark, sold, f"{scratch}/none/merged").count() == 1
+
+
+def test_one_very_late_row_reads_two_load_days(spark, scratch):
+    # Made-up rows, one for each day of three years, and a batch of the last day and one old row.
+    days = spark.range(1100).select(F.timestamp_seconds(F.col("id") * 86_400 + 1_550_000_000).alias("reported_at"), F.lit(2021).alias("year"))
+    append_new_rows(days, f"{scratch}/t", ["year"])
+    batch = days.orderBy(F.desc("reported_at")).limit(1).union(days.orderBy("reported_at").limit(1))
+    alike = stored_alike(batch, f"{scratch}/t", ["year"])
+    assert alike.count() == 2
+    spark.conf.set("spark.sql.maxMetadataStringLength", 2000)
+    scan = next(line for line in alike._jdf.queryExecution().toString().splitlines()[::-1] if "PushedFilters" in line)
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    pushed = scan.split("PushedFilters")[1]
+    assert pushed.count("GreaterThanOrEqual(reported_at") == 2 and "Or(" in pushed
+
+
+def test_city_months_follow_a_stream_and_its_names(spark, data_root, scratch):
+    folder = os.path.join(data_root, "odd")
+    source, feed = f"{folder}/fact_print_sales.parquet", f"{scratch}/feed"
+    t = Tables.of(spark, folder)
+    for start, stop in ((0, 2), (2, 6)):
+        _land(feed, source, start, stop, 6)
+        jobs.city_month_circulation(spark, feed, t.dim_city, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=2).awaitTermination()
+    names = city_names(t.dim_city)
+    sales = cleaned_sales(t.sales).filter("month_start is not null").join(names, F.col("city_id") == F.col("_dim_city_id"), "left")
+    expected = sales.groupBy("city_name", "month_start").agg(F.count("*").alias("rows"), F.sum("net_circulation"), F.sum("copies_sold"))
+    got = read_result(spark, f"{scratch}/out")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
 def test_unfinished_version_is_not_read(spark, scratch):
     path = f"{scratch}/table"
     write_version(spark.range(5), path, 1)
