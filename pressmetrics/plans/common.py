@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pressmetrics.functions.labels import (clean_id, clean_text, inr_amount, month_start,
                                            quarter_number, quarter_year)
 from pressmetrics.operators.cities import attach_city_name
+from pressmetrics.sources.schemas import CLEANED_SCHEMAS
 from pressmetrics.sources.tables import Tables
 
 SALES_COLUMNS = ["edition_id", "city_id", "month", "copies_sold", "copies_returned",
@@ -78,6 +79,21 @@ def cleaned_pilot(pilot: DataFrame) -> DataFrame:
     return pilot.withColumn("city_id", clean_id("city_id"))
 
 
+def summed_sales(sales: DataFrame, keys: list[str]) -> DataFrame:
+    """Cleaned sales summed per ``keys`` and month, in the columns of the cleaned table.
+
+    Rows with different missing counts stay apart.  So every sum that a report takes over these
+    rows, also of an expression that is NULL when one count is, equals the sum over all rows.
+    Columns that aren't summed or kept are NULL.
+    """
+    kept = [*keys, "month_start", "year"]
+    counts = ["copies_sold", "copies_returned", "net_circulation"]
+    missing = [F.col(c).isNull().alias(f"_no_{c}") for c in counts]
+    summed = sales.groupBy(*kept, *missing).agg(*[F.sum(c).alias(c) for c in counts])
+    return summed.select(*[F.col(f.name) if f.name in kept + counts else F.lit(None).cast(f.dataType).alias(f.name)
+                           for f in CLEANED_SCHEMAS["fact_print_sales"]])
+
+
 def category_names(t: Tables) -> DataFrame:
     """``_category_id`` -> ``category_name``; twelve rows that never grow, safe to broadcast."""
     return F.broadcast(t.dim_ad_category.select(

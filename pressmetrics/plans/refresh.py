@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from pressmetrics.plans import (ad_reports, approximate, cleaning, digital_reports, editions,
                                 paired_reports, pilots, print_reports, quality, trends)
-from pressmetrics.sources.sinks import write_table
+from pressmetrics.plans.common import summed_sales
+from pressmetrics.sources.sinks import read_back, write_table
 from pressmetrics.sources.tables import Tables, table_path
 
 CLEANED = {
@@ -56,38 +57,64 @@ DEFAULT_JOBS = [
 ]
 
 
-def refresh_reports(spark: SparkSession, source, target: str,
-                    cities: list[str] | None = None) -> DataFrame:
+# Reports that only sum sales read them summed once: per edition, city and month, or per city and month.
+PER_EDITION = [
+    print_reports.city_year_circulation, print_reports.edition_monthly_change,
+    print_reports.top_editions_per_city, print_reports.edition_return_rate,
+]
+PER_CITY = [
+    print_reports.monthly_circulation_drops, print_reports.print_efficiency_leaderboard,
+    print_reports.circulation_yoy, print_reports.top_cities, print_reports.print_waste_top,
+    print_reports.print_waste_yoy, print_reports.top_cities_share, print_reports.circulation_rollup,
+    print_reports.state_year_circulation, trends.city_trend_slope, trends.net_circulation_forecast,
+]
+
+
+def refresh_reports(spark: SparkSession, source, target: str, cities: list[str] | None = None,
+                    only: list[str] | None = None) -> DataFrame:
     """Clean all raw tables, run every audit and report and write each to its own folder.
 
-    Cleaned tables go to ``<target>/cleaned/<table>.parquet`` (facts
-    partitioned by year) and the reports read them from there; results to ``<target>/reports/<job>``.  With ``cities`` the
-    city-listing reports run for those cities too.  Returns one row per
-    written output: ``output``, ``path`` and ``rows``, counted from what was
-    written.
+    Cleaned tables go to ``<target>/cleaned/<table>.parquet`` (facts partitioned by year), results to
+    ``<target>/reports/<job>``.  Print reports read sales summed once per edition and month or per
+    city and month, ``<target>/cleaned/sales_per_edition.parquet`` and ``sales_per_city.parquet``;
+    other reports read the cleaned tables.  With ``cities`` the city-listing reports run for
+    those cities too; with ``only`` just the reports of these names run.  Returns one row per
+    written output: ``output``, ``path`` and ``rows``, counted from what was written.
     """
     raw = Tables.of(spark, source)
     written: list[tuple[str, str]] = []
+
+    def store(name: str, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+        write_table(df, path, partition_by)
+        written.append((name, path))
+
     for table, (job, partition_by) in CLEANED.items():
-        path = table_path(f"{target}/cleaned", table)
-        write_table(job(spark, raw), path, partition_by)
-        written.append((f"cleaned_{table}", path))
+        store(f"cleaned_{table}", job(spark, raw), table_path(f"{target}/cleaned", table), partition_by)
     # Reports read the stored cleaned facts (year filters prune partitions) and
     # the raw dimensions; the audits and the review sample show the raw facts.
     cleaned = Tables(spark, f"{target}/cleaned", cleaned=True, overrides={
         name: raw.get(name) for name in ("dim_city", "dim_ad_category", "dim_feedback_term")})
-    t = cleaned
-    jobs = [(job.__name__, lambda job=job: job(spark, raw if job.__module__.endswith("quality")
-                                                 or job in (cleaning.city_lookup, approximate.review_sample) else t))
-            for job in DEFAULT_JOBS]
+    sums, summed = {}, cleaned.sales
+    for level, keys in (("edition", ["edition_id", "city_id"]), ("city", ["city_id"])):
+        path = table_path(f"{target}/cleaned", f"sales_per_{level}")
+        store(f"sales_per_{level}", summed_sales(summed, keys), path, ["year"])
+        summed = read_back(summed, path)
+        sums[level] = cleaned.with_table("fact_print_sales", summed)
+
+    def tables_for(job) -> Tables:
+        if job in PER_EDITION:
+            return sums["edition"]
+        if job in PER_CITY:
+            return sums["city"]
+        shows_raw = job.__module__ == quality.__name__ or job in (cleaning.city_lookup, approximate.review_sample)
+        return raw if shows_raw else cleaned
+
+    jobs = [(job, []) for job in DEFAULT_JOBS]
     if cities:
-        jobs.append(("city_monthly_detail",
-                     lambda: print_reports.city_monthly_detail(spark, t, cities)))
-        jobs.append(("print_waste_yoy", lambda: print_reports.print_waste_yoy(spark, t, cities)))
-    for name, run in jobs:
-        path = f"{target}/reports/{name}"
-        write_table(run(), path)
-        written.append((name, path))
+        jobs += [(job, [cities]) for job in (print_reports.city_monthly_detail, print_reports.print_waste_yoy)]
+    for job, parameters in jobs:
+        if only is None or job.__name__ in only:
+            store(job.__name__, job(spark, tables_for(job), *parameters), f"{target}/reports/{job.__name__}")
     counts = [spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"))
                    .select(F.lit(name).alias("output"), F.lit(path).alias("path"), "rows")
               for name, path in written]
