@@ -2,9 +2,9 @@
 
 Sets whose Jaccard similarity reaches the threshold differ in few elements, so after the
 feature domain is cut into more parts than that, they agree on at least one whole part.
-Each set emits, for its size band and the one below, a hash of its content in each part;
-small sets, which have few parts, enumerate subsets of finer parts as well.  Sets that share a signature
-are candidates, a parity bitmap drops candidates that provably differ too much, and the
+Each set emits, for its size band and the one below, a hash of its content in each part.
+Small sets have few parts, so the domain is cut in several ways, and the smallest sets
+enumerate their large subsets instead.  Sets that share a signature are candidates, a parity bitmap drops candidates that provably differ too much, and the
 full shingle sets decide the rest.
 """
 
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -26,9 +27,9 @@ from pressmetrics.session import cut_lineage
 
 WORDS = 5
 PERCENT = 75
-SMALL = 16      # up to this many differing elements, subsets of parts are enumerated in full
-PARTS = 64      # of larger sets, so many parts are used; a pair at the threshold agrees on
-                # each with probability 0.29 or more, so fewer than one in 10^9 is missed
+SMALL = 9       # up to this size, all subsets that may be common to two similar sets are enumerated
+PARTS = 64      # parts of larger sets that sign, or a few more.  Two sets at the threshold agree on each
+                # with probability 0.24 or more, so they miss all of them about once in 10^7 pairs
 
 
 def band_starts(percent: int) -> np.ndarray:
@@ -45,37 +46,45 @@ def differing(band: int, starts: np.ndarray, percent: int) -> int:
     return (top + top * 100 // percent) * (100 - percent) // (100 + percent)
 
 
+@cache
+def _choices(n: int, left_out: int) -> np.ndarray:
+    return np.array(list(combinations(range(n), left_out)), np.int64).reshape(math.comb(n, left_out), left_out)
+
+
 def signatures(items: np.ndarray, starts: np.ndarray, percent: int) -> np.ndarray:
-    """The signatures of one set of 64-bit hashes, for its own band and the one below."""
-    if not len(items):
+    """The signatures of one set of 64-bit hashes, for its own band and the one below.
+
+    Two similar sets share one in the band of the smaller set.  A set so small that it is only
+    similar to equal ones has none.
+    """
+    n = len(items)
+    if 100 * n < percent * (n + 1):
         return np.zeros(0, np.uint64)
-    own = int(np.searchsorted(starts, len(items), side="right")) - 1
+    own = int(np.searchsorted(starts, n, side="right")) - 1
     found = []
     for band in (own, own - 1):
         if band < 0:
             continue
-        k = differing(band, starts, percent)
+        top, label = int(starts[band + 1]) - 1, mix(np.array([band << 32], np.uint64))
         salted = mix(items + np.uint64(band))
-        place = (items >> np.uint64(17)).astype(np.uint64)
-        if k <= SMALL:
-            # Groups of 6 parts, of which a pair differs in 2 at most in one group at least:
-            # it shares the content of some 4 of them.
-            groups = k // 3 + 1
-            part = (place % np.uint64(groups * 6)).astype(np.int64)
-            sums = np.zeros(groups * 6, np.uint64)
-            np.add.at(sums, part, salted)
-            for choice, four in enumerate(combinations(range(6), 4)):
-                content = mix(sums.reshape(groups, 6)[:, four] + np.arange(1, 5, dtype=np.uint64))
-                label = np.arange(groups, dtype=np.uint64) * np.uint64(15) + np.uint64(choice)
-                found.append(mix(content.sum(axis=1, dtype=np.uint64) + mix(label + np.uint64(band << 32))))
-        else:
-            part = (place % np.uint64(k + 1)).astype(np.int64)
+        if top <= SMALL:
+            # What two similar sets have in common is either one with a quarter left out at most.
+            for left_out in range(max(0, n - top), n * (100 - percent) // 100 + 1):
+                found.append(mix(salted.sum(dtype=np.uint64) - salted[_choices(n, left_out)].sum(axis=1, dtype=np.uint64) + label))
+            continue
+        # The sets differ in fewer elements than there are parts, so they agree on a part.  It may
+        # hold too little to tell unrelated sets apart; then another way to cut the domain decides.
+        parts = differing(band, starts, percent) + 1
+        ways = -(-PARTS // parts)
+        sums, count = np.zeros(ways * parts, np.uint64), np.zeros(ways * parts, np.int64)
+        for way in range(ways):
+            place = (mix(items + np.uint64(way << 40)) if way else items) >> np.uint64(17)
+            part = (place % np.uint64(parts)).astype(np.int64)
             used = part < PARTS
-            sums, count = np.zeros(PARTS, np.uint64), np.bincount(part[used], minlength=PARTS)
-            np.add.at(sums, part[used], salted[used])
-            label = mix(np.arange(PARTS, dtype=np.uint64) + np.uint64(band << 32))
-            found.append(mix(sums + label)[count > 1])
-    return np.concatenate(found)
+            np.add.at(sums, part[used] + way * parts, salted[used])
+            np.add.at(count, part[used] + way * parts, 1)
+        found.append(mix(sums + mix(np.arange(len(sums), dtype=np.uint64) + label))[count > 1])
+    return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
 def parity_words(size: int) -> int:

@@ -53,6 +53,23 @@ def test_near_duplicates_equal_all_pairs(frame):
     assert ngram_join.near_duplicate_groups(frame([], SCHEMA)).count() == 0
 
 
+def test_sets_at_the_threshold_share_a_signature_and_unrelated_ones_do_not():
+    random, starts = np.random.default_rng(6), ngram_join.band_starts(75)
+
+    def some(n):
+        return random.integers(0, 1 << 63, n, dtype=np.uint64)
+
+    for size in range(1, 121):
+        for own in {0, size // 8, size // 4}:
+            other = (4 * (size - own) - 3 * size) // 3  # as many as the threshold allows
+            for _ in range(10 if own + other else 0):
+                common = some(size - own)
+                a, b = (ngram_join.signatures(np.concatenate([common, some(n)]), starts, 75) for n in (own, other))
+                assert len(np.intersect1d(a, b)), (size, own, other)
+        unrelated = np.concatenate([np.unique(ngram_join.signatures(some(size), starts, 75)) for _ in range(20)])
+        assert len(np.unique(unrelated)) == len(unrelated)
+
+
 def test_components_of_chains_and_stars(frame):
     edges = [(i, i + 1) for i in range(50)] + [(200, i) for i in range(100, 150)] + [(7, 7), (None, 3), (300, 301), (301, 300)]
     found = {r["id"]: r["component_id"] for r in connected_components(frame(edges, "a long, b long")).collect()}

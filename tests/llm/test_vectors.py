@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from pressmetrics.llm.embedding_dedup import ProductCode, near_duplicate_vectors
+from pressmetrics.llm.embedding_dedup import ProductCode, most_apart, near_duplicate_vectors
 from pressmetrics.llm.vector_search import top_k_search
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
@@ -74,6 +74,21 @@ def test_links_of_vectors_that_are_zero_in_one_half(frame):
     assert 0.99 * links <= sum(r["n_links"] for r in rows) <= links
 
 
+def test_small_tables_pass_through_filters_too():
+    x = made_up()
+    code = ProductCode(16, len(x))
+    passed = [code.passed(v) for v in x.astype(float)]
+    together = np.unique(np.concatenate(passed), return_counts=True)[1]
+    assert min(map(len, passed)) > 0 and together.mean() < len(x) / 3
+
+
+@pytest.mark.parametrize("length", [2, 16, 64])
+def test_sketches_of_vectors_at_the_threshold_are_alike(length):
+    x, y = at_threshold(20_000, length, length)
+    signs = ProductCode(length, 1000).signs
+    assert ((x @ signs.T > 0) != (y @ signs.T > 0)).sum(axis=1).max() <= most_apart(0.95) < 45
+
+
 def test_empty_tables(frame):
     empty = frame([], SCHEMA)
     assert top_k_search(empty, empty).count() == 0
