@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 MEMBERS = 2048  # about so many members of a group meet as many others in one cell
 
 
-def in_cells(rows: DataFrame, key: str, member: str, members: int = MEMBERS) -> DataFrame:
-    """The rows with ``part``, ``low`` and ``high``, dealt by (key, low, high) and sorted by it.
+def with_cells(rows: DataFrame, key: str, member: str, members: int = MEMBERS) -> DataFrame:
+    """The rows with ``part``, ``low`` and ``high``, once for each cell that they belong to.
 
     A group is cut into parts of about ``members`` rows, and each two parts, and each part
     with itself, meet in one cell.  So every two members of a group meet once: in the cell
@@ -23,8 +23,12 @@ def in_cells(rows: DataFrame, key: str, member: str, members: int = MEMBERS) ->
     placed = rows.join(parts, key).withColumn("part", F.pmod(F.xxhash64(member), F.col("parts")).cast("int"))
     cells = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda x: F.struct(
         F.least(x, F.col("part")).alias("low"), F.greatest(x, F.col("part")).alias("high")))
-    return (placed.withColumn("cell", F.explode(cells)).select(*rows.columns, "part", "cell.low", "cell.high")
-            .repartition(key, "low", "high").sortWithinPartitions(key, "low", "high"))
+    return placed.withColumn("cell", F.explode(cells)).select(*rows.columns, "part", "cell.low", "cell.high")
+
+
+def in_cells(rows: DataFrame, key: str, member: str, members: int = MEMBERS) -> DataFrame:
+    """The rows of :func:`with_cells`, dealt by (key, low, high) and sorted by it."""
+    return with_cells(rows, key, member, members).repartition(key, "low", "high").sortWithinPartitions(key, "low", "high")
 
 
 def cells(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

@@ -4,8 +4,8 @@ Sets whose Jaccard similarity reaches the threshold differ in few elements, so a
 feature domain is cut into more parts than that, they agree on at least one whole part.
 Each set emits, for its size band and the one below, a hash of its content in each part.
 Small sets have few parts, so the domain is cut in several ways, and the smallest sets
-enumerate their large subsets instead.  Sets that share a signature are candidates, a parity bitmap drops candidates that provably differ too much, and the
-full shingle sets decide the rest.
+enumerate their large subsets instead.  Sets that share a signature are candidates, a parity
+bitmap drops candidates that provably differ too much, and the full shingle sets decide the rest.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pressmetrics.llm.components import connected_components, join_ids
-from pressmetrics.llm.groups import cells, in_cells, to_meet
+from pressmetrics.llm.groups import cells, to_meet, with_cells
 from pressmetrics.llm.shingles import in_small_batches, mix, shingle_sets
 from pressmetrics.session import cut_lineage
 
@@ -30,7 +30,7 @@ PERCENT = 75
 SMALL = 9       # up to this size, all subsets that may be common to two similar sets are enumerated
 PARTS = 64      # parts of larger sets that sign, or a few more.  Two sets at the threshold agree on each
                 # with probability 0.24 or more, so they miss all of them about once in 10^7 pairs
-FIRST = 8       # smallest signatures of a set by which its repeated pairs are known
+DEALS = 8       # tasks among which the signatures of one leader are dealt; a pair is found once in each at most
 
 
 def band_starts(percent: int) -> np.ndarray:
@@ -158,13 +158,8 @@ def _near_leaders(percent: int):
     return keep
 
 
-def _met_before(a: np.ndarray, b: np.ndarray, signature: int) -> np.ndarray:
-    """Which pairs share one of their first signatures before this one, so that they are found there."""
-    return ((a[:, :, None] == b[:, None, :]) & (a < signature)[:, :, None]).any(axis=(1, 2))
-
-
 def _near_members(percent: int):
-    """Pairs of a cell in different components that may be similar, most of them in one cell only."""
+    """Pairs of a cell in different components that may be similar; a pair of several cells in a row comes once."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
@@ -177,14 +172,10 @@ def _near_members(percent: int):
             maps = _bitmaps(cell.column("bitmap"))
             width = min(map(len, maps))
             flat = np.stack([_folded(x, width) for x in maps])
-            first = np.full((len(ids), FIRST), np.iinfo(np.int64).max)
-            for row, own in enumerate(cell.column("first").to_pylist()):
-                first[row, : len(own)] = own
             for at in range(0, len(i), 1 << 18):
                 x, y = i[at : at + (1 << 18)], j[at : at + (1 << 18)]
                 apart = np.bitwise_count(flat[x] ^ flat[y]).sum(axis=1, dtype=np.int64)
                 near = apart * (100 + percent) <= (size[x] + size[y]) * (100 - percent)
-                near[near] = ~_met_before(first[x[near]], first[y[near]], cell.column("signature")[0].as_py())
                 new = set(zip(ids[x[near]].tolist(), ids[y[near]].tolist(), strict=True)) - seen
                 if new:
                     a, b = map(list, zip(*new, strict=True))
@@ -264,11 +255,13 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
 
     tied = connected_components(links).toDF("rep", "comp")
     placed = members.join(tied, "rep", "left").withColumn("comp", F.coalesce("comp", "rep"))
-    mixed = placed.groupBy("signature").agg(F.min("comp").alias("x"), F.max("comp").alias("y")).where("x <> y")
-    placed = placed.join(mixed.select("signature"), "signature", "left_semi")
-    first = placed.groupBy("rep").agg(F.slice(F.array_sort(F.collect_set("signature")), 1, FIRST).alias("first"))
-    placed = placed.join(described.join(first, "rep"), "rep")
-    rest = cut_lineage(in_cells(placed, "signature", "rep").mapInArrow(_near_members(percent), "a long, b long").distinct())
+    mixed = placed.groupBy("signature").agg(F.min("comp").alias("x"), F.max("comp").alias("y"), F.min("rep").alias("leader"))
+    placed = with_cells(placed.join(mixed.where("x <> y").select("signature", "leader"), "signature"), "signature", "rep")
+    # Signatures with the same smallest document have many pairs in common, so they go to a few tasks.
+    placed = placed.withColumn("deal", F.pmod("signature", F.lit(DEALS)))
+    dealt = (placed.join(described, "rep").repartition("leader", "deal", "low", "high")
+             .sortWithinPartitions("leader", "deal", "signature", "low", "high"))
+    rest = cut_lineage(dealt.mapInArrow(_near_members(percent), "a long, b long").distinct())
     links = links.union(_verified(items, rest, percent)).union(copies)
     groups = connected_components(links).withColumnRenamed("id", "doc_id")
     return made.select("doc_id", "n_shingles").join(groups, "doc_id", "left").withColumn(
