@@ -242,6 +242,23 @@ def pilot_engagement_by_platform(spark: SparkSession, source) -> DataFrame:
                            engagement_of_sums(per_city).alias("engagement"))
 
 
+def platform_matchups(spark: SparkSession, source) -> DataFrame:
+    """Each two delivery platforms compared within the cities that tried both.
+
+    A city counts once, whatever its size.  Per city there is one row for each platform, so the
+    join on the city stays small.
+    """
+    known = pilot_engagement_by_platform(spark, source).filter(
+        "engagement is not null and city_name is not null and platform <> ''").select(
+        "city_name", "platform", F.col("engagement").cast("decimal(24,2)").alias("engagement"))
+    other = known.toDF("city_name", "other_platform", "_other")
+    pairs = known.join(other, "city_name").filter("platform <> other_platform")
+    ahead = F.col("engagement") - F.col("_other")
+    return pairs.groupBy("platform", "other_platform").agg(
+        F.count(F.lit(1)).alias("cities"), F.count_if(ahead > 0).alias("wins"), F.count_if(ahead < 0).alias("losses"),
+        ratio(F.sum(ahead), F.count(F.lit(1)), 2, num_scale=2).alias("mean_difference"))
+
+
 def engagement_outliers(spark: SparkSession, source, z: float = 2.5) -> DataFrame:
     """Every city's all-time pilot engagement with its z-score and outlier flag."""
     t = Tables.of(spark, source)

@@ -159,3 +159,11 @@ SELECT tier, cities, {ratio('rsum', '3 * rcnt', 2, 1, 2)} AS readiness, pilots,
        CASE WHEN rows_start > 0 AND rows_end > 0 THEN {pct_change('net_end', 'net_start')} END
        AS net_change_pct
 FROM g"""
+
+PLATFORM_MATCHUPS_SQL = f"""WITH e AS ({PILOT_ENGAGEMENT_BY_PLATFORM_SQL}),
+k AS (SELECT city_name, platform, CAST(round(engagement * 100) AS HUGEINT) AS points FROM e
+      WHERE engagement IS NOT NULL AND city_name IS NOT NULL AND platform <> ''),
+p AS (SELECT a.platform, b.platform AS other_platform, count(*) AS cities, count(*) FILTER (a.points > b.points) AS wins,
+             count(*) FILTER (a.points < b.points) AS losses, sum(a.points - b.points) AS total
+      FROM k a JOIN k b ON a.city_name = b.city_name AND a.platform <> b.platform GROUP BY 1, 2)
+SELECT platform, other_platform, cities, wins, losses, {ratio('total', '100 * cities', 2)} AS mean_difference FROM p"""

@@ -59,3 +59,16 @@ SELECT edition_id, month_start,
        city_id, copies_sold, copies_returned, net_circulation, reported_at AS valid_from,
        lead(reported_at) OVER (PARTITION BY edition_id, month_start ORDER BY reported_at) AS valid_to
 FROM marked WHERE before IS NULL OR before <> c"""
+
+CIRCULATION_REVISIONS_SQL = f"""WITH h AS ({PRINT_SALES_HISTORY_SQL}),
+v AS (SELECT edition_id, month_start, city_id, coalesce(net_circulation, 0) AS net, valid_to IS NULL AS present,
+             valid_from <= TIMESTAMP '2024-02-01' AND (valid_to IS NULL OR valid_to > TIMESTAMP '2024-02-01') AS published
+      FROM h WHERE month_start <= DATE '2023-12-01'),
+k AS (SELECT *, bool_or(published) OVER (PARTITION BY edition_id, month_start) AS on_time FROM v),
+sums AS (SELECT upper(trim(d.city)) AS city_name, CAST(year(month_start) AS INTEGER) AS year,
+                coalesce(sum(net) FILTER (published), 0) AS published_net,
+                coalesce(sum(net) FILTER (present AND NOT on_time), 0) AS late_change,
+                coalesce(sum(net) FILTER (present), 0) AS present_net
+         FROM k LEFT JOIN dim_city d USING (city_id) WHERE published OR present GROUP BY 1, 2)
+SELECT city_name, year, published_net, late_change, present_net - published_net - late_change AS restated_change, present_net
+FROM sums"""
