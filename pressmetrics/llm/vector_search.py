@@ -1,9 +1,10 @@
 """Exact top-k search by inner product with Fagin's threshold algorithm.
 
 Vectors are cut into blocks.  In each block every dimension has a sorted list of the
-vectors.  A query reads the lists from its best end in step; the best score that an unread
-vector could still have is the sum over the lists' current values, and reading stops once
-that bound is below the kth score found.  The winners of all blocks are merged per query.
+vectors.  The lists are read from both ends in step, for many queries at once; the best score
+that an unread vector could still have is the sum over the lists' current values, and a query
+stops once that bound is below its kth score.  The vectors that a step meets are scored by one
+matrix product.  The winners of all blocks are merged per query.
 """
 
 from __future__ import annotations
@@ -13,8 +14,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 8192     # vectors whose lists are searched together
-QUERIES = 2048   # queries that a task answers against one block
+BLOCK = 1 << 21      # components of the vectors whose lists are searched together, at most
+LEAST_BLOCK = 1 << 18  # smaller blocks aren't worth a task of their own
+QUERIES = 1 << 20    # components of the queries that a task answers against one block
+AT_ONCE = 2048       # queries and vectors that one matrix product scores
 SCALE = 1024
 
 
@@ -25,30 +28,62 @@ def usable_vector(vector: Column) -> Column:
 
 
 class SortedLists:
-    """A block of integer vectors with a sorted list for each dimension."""
+    """A block of integer vectors with a sorted list for each dimension, stored in the order in which the lists meet them."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.order = np.argsort(vectors, axis=0, kind="stable")
-        self.values = np.take_along_axis(vectors, self.order, axis=0)
-
-    def best(self, own_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and scores of the k best vectors, ties to the smaller id; ``own_id`` takes no part."""
-        n, up, down = len(self.ids), query > 0, query < 0
-        depth = min(n, 4 * k)
-        while True:
-            rows = np.unique(np.concatenate([self.order[n - depth :, up].ravel(), self.order[:depth, down].ravel(),
-                                             np.arange(n if not query.any() else 0)]))
-            rows = rows[self.ids[rows] != own_id]
-            scores = self.vectors[rows] @ query
-            if depth == n:
-                break
-            bound = self.values[n - depth, up] @ query[up] + self.values[depth - 1, down] @ query[down]
-            if len(rows) >= k and bound < np.partition(scores, len(scores) - k)[len(scores) - k]:
-                break
-            depth = min(n, 4 * depth)
-        top = np.lexsort((self.ids[rows], -scores))[:k]
-        return rows[top], scores[top]
+        n = len(ids)
+        order = np.argsort(vectors, axis=0, kind="stable")
+        self.values = np.take_along_axis(vectors, order, axis=0)
+        met = np.full(n, n)
+        for column in order.T:
+            met[column] = np.minimum(met[column], np.minimum(np.arange(n), np.arange(n)[::-1]))
+        rows = np.argsort(met, kind="stable")
+        self.ids, self.vectors, self.met = ids[rows], vectors[rows], met[rows]
+
+    def best(self, own_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, vector id and score of the k best vectors of each query, ties to the smaller id.
+
+        ``own_ids`` are ascending and unique; a vector with the id of a query takes no part in it.
+        """
+        # Doubles hold these integers exactly and multiply much faster, unless they are huge.
+        largest = float(np.abs(self.vectors).max()) * float(np.abs(queries).max()) * queries.shape[1]
+        kind = np.float64 if largest < 2**53 else np.int64
+        lowest = -np.inf if kind is np.float64 else np.iinfo(np.int64).min
+        queries, vectors, values = queries.astype(kind), self.vectors.astype(kind), self.values.astype(kind)
+        up, down = np.maximum(queries, 0), np.minimum(queries, 0)
+        n, start, depth = len(self.ids), 0, 4 * k
+        kth = np.full(len(queries), lowest, kind)
+        reading = np.arange(len(queries))
+        found = np.empty(0, int), np.empty(0, int), np.empty(0, kind)
+        while len(reading) and start < n:
+            end = int(np.searchsorted(self.met, min(depth, n)))
+            while start < end:
+                stop = min(end, start + AT_ONCE)
+                scores = queries[reading] @ vectors[start:stop].T
+                at = np.minimum(np.searchsorted(own_ids[reading], self.ids[start:stop]), len(reading) - 1)
+                own = own_ids[reading][at] == self.ids[start:stop]
+                scores[at[own], np.flatnonzero(own)] = lowest
+                if start == 0 and stop > k:
+                    kth = np.partition(scores, stop - k, axis=1)[:, stop - k]
+                query, row = np.nonzero((scores >= kth[reading, None]) & (scores > lowest))
+                new = reading[query], row + start, scores[query, row]
+                found, kth = self._kept(*map(np.concatenate, zip(found, new, strict=True)), kth, k)
+                start = stop
+            depth = min(depth, n)
+            bound = up[reading] @ values[n - depth] + down[reading] @ values[depth - 1]
+            reading = reading[bound >= kth[reading]]
+            depth *= 4
+        query, row, score = found
+        return query, self.ids[row], score.astype(np.int64)
+
+    def _kept(self, query: np.ndarray, row: np.ndarray, score: np.ndarray, kth: np.ndarray, k: int) -> tuple[tuple, np.ndarray]:
+        """The k best finds of each query, and every query's kth score so far."""
+        order = np.lexsort((self.ids[row], -score, query))
+        query, row, score = query[order], row[order], score[order]
+        place = np.arange(len(query)) - np.searchsorted(query, query)
+        kth = kth.copy()
+        kth[query[place == k - 1]] = score[place == k - 1]
+        return (query[place < k], row[place < k], score[place < k]), kth
 
 
 def _searched(k: int):
@@ -56,14 +91,21 @@ def _searched(k: int):
         found = []
         if len(queries) and len(vectors):
             lists = SortedLists(vectors["vec_id"].to_numpy(), np.stack(vectors["values"].to_list()))
-            for query_id, query in zip(queries["vec_id"], queries["values"], strict=True):
-                rows, scores = lists.best(query_id, np.asarray(query), k)
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": lists.ids[rows], "score": scores}))
+            queries = queries.sort_values("vec_id")
+            for start in range(0, len(queries), AT_ONCE):
+                asked = queries.iloc[start : start + AT_ONCE]
+                own_ids = asked["vec_id"].to_numpy()
+                query, vec_id, score = lists.best(own_ids, np.stack(asked["values"].to_list()), k)
+                found.append(pd.DataFrame({"query_id": own_ids[query], "vec_id": vec_id, "score": score}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}).astype("int64")
 
     return search
 
 
+def _components(vectors: DataFrame) -> int:
+    return vectors.agg(F.sum(F.greatest(F.size("embedding"), F.lit(1)).cast("long"))).first()[0] or 1
+
+
 def top_k_search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """The k vectors with the highest integer inner product for each query.
 
@@ -84,8 +126,9 @@ def top_k_search(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
 
     asked = scaled(queries).groupBy("vec_id").agg(F.min("values").alias("values"))
     held = scaled(vectors).distinct()
-    across = max(1, -(-vectors.count() // BLOCK))
-    down = max(1, -(-queries.count() // QUERIES))
+    size = _components(vectors)
+    across = max(-(-size // BLOCK), min(3 * vectors.sparkSession.sparkContext.defaultParallelism, -(-size // LEAST_BLOCK)))
+    down = -(-_components(queries) // QUERIES)
 
     def dealt(df: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
         return (df.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int"))

@@ -1,10 +1,12 @@
 """Vector search and vector deduplication against brute force."""
 
+import time
+
 import numpy as np
 import pytest
 
 from pressmetrics.llm.embedding_dedup import ProductCode, most_apart, near_duplicate_vectors
-from pressmetrics.llm.vector_search import top_k_search
+from pressmetrics.llm.vector_search import SortedLists, top_k_search
 
 SCHEMA = "vec_id long, embedding array<float>, label int"
 ODD = [(900, None, 1), (901, [], 1), (902, [float("nan")] * 16, 1), (903, [1.0, None] * 8, 1),
@@ -93,3 +95,28 @@ def test_empty_tables(frame):
     empty = frame([], SCHEMA)
     assert top_k_search(empty, empty).count() == 0
     assert near_duplicate_vectors(empty).count() == 0
+
+
+@pytest.mark.parametrize("scale", [1, 1 << 22])
+def test_lists_answer_many_queries_at_once(scale):
+    """Few vectors stand out, so most queries stop early; equal scores and huge components are exact, too."""
+    random = np.random.default_rng(5)
+    vectors = random.integers(-9, 10, (6000, 3)) * scale
+    vectors[:40] *= 50
+    ids = random.permutation(6000)
+    lists, asked = SortedLists(ids, vectors), np.sort(random.choice(ids, 300, replace=False))
+    queries = vectors[np.argsort(ids)[asked]]
+    query, vec_id, score = lists.best(asked, queries, 10)
+    for i in range(300):
+        scores = vectors @ queries[i]
+        order = [j for j in np.lexsort((ids, -scores)) if ids[j] != asked[i]][:10]
+        assert vec_id[query == i].tolist() == ids[order].tolist() and score[query == i].tolist() == scores[order].tolist()
+
+
+def test_a_block_answers_thousands_of_queries_in_seconds():
+    """Vectors without structure are the hard case: no bound stops the reading."""
+    random = np.random.default_rng(6)
+    vectors = random.integers(-400, 400, (20_000, 64))
+    began = time.process_time()
+    query, _, _ = SortedLists(np.arange(20_000), vectors).best(np.arange(2000), vectors[:2000], 10)
+    assert len(query) == 20_000 and time.process_time() - began < 20
