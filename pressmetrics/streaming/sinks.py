@@ -12,28 +12,19 @@ from pressmetrics.sources.versioned import complete_versions, latest_version_num
 _DAY = 86_400_000_000  # microseconds
 
 
-def upsert_batch(batch: DataFrame, epoch_id: int, target: str, keys: list[str]) -> None:
-    """Replace the rows of ``keys`` present in ``batch`` and write version ``epoch_id + 1``.
+def add_sums(batch: DataFrame, epoch_id: int, target: str, keys: list[str]) -> DataFrame:
+    """Add the sums of ``batch`` to those stored per ``keys``, write version ``epoch_id + 1`` and return it.
 
-    In update mode a batch carries the complete new value of every changed
-    key, so applying a batch twice gives the same table.  A replayed epoch
-    reads the version written before it and rewrites its own version, which
-    makes the sink exactly-once across restarts.
+    All other columns are sums or counts of new rows.  A replayed epoch reads the version written
+    before it and rewrites its own version, which makes the sink exactly-once across restarts.
     """
     spark = batch.sparkSession
     base = max((n for n in complete_versions(spark, target) if n <= epoch_id), default=None)
-    batch = batch.persist()  # the keys and the rows are read apart
-    if base is None:
-        merged = batch
-    else:
-        current = spark.read.parquet(f"{target}/version={base}").select(*batch.columns)
-        renamed = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys])
-        cond = reduce(lambda a, b: a & b,
-                      [current[k].eqNullSafe(renamed[f"_new_{k}"]) for k in keys])
-        kept = current.join(renamed, cond, "left_anti")
-        merged = kept.unionByName(batch)
-    write_version(merged, target, epoch_id + 1)
-    batch.unpersist()
+    if base is not None:
+        batch = spark.read.schema(batch.schema).parquet(f"{target}/version={base}").select(*batch.columns).unionByName(batch)
+    sums = [F.sum(c).cast(batch.schema[c].dataType).alias(c) for c in batch.columns if c not in keys]
+    path = write_version(batch.groupBy(*keys).agg(*sums), target, epoch_id + 1)
+    return spark.read.schema(batch.schema).parquet(path)
 
 
 def load_days(batch: DataFrame) -> Column:
@@ -84,5 +75,5 @@ def stored_alike(batch: DataFrame, target: str, partition_by: list[str]) -> Data
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame:
-    """The newest version of a result table written by ``upsert_batch``."""
+    """The newest version of a result table written by ``add_sums``."""
     return spark.read.parquet(f"{target}/version={latest_version_number(spark, target)}")

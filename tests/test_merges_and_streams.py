@@ -17,7 +17,7 @@ from pressmetrics.sources.schemas import CLEANED_SCHEMAS
 from pressmetrics.sources.tables import Tables
 from pressmetrics.sources.versioned import latest_version_number, read_latest, write_version
 from pressmetrics.streaming import jobs
-from pressmetrics.streaming.sinks import append_new_rows, read_result, stored_alike
+from pressmetrics.streaming.sinks import add_sums, append_new_rows, read_result, stored_alike
 from tests.made_up import T0, ad, sale, tables
 from tests.oracle import assert_same
 
@@ -196,3 +196,12 @@ def test_rows_that_arrive_late_or_twice_are_stored_once(spark, scratch):
     for batch in (rows(20, 21, 21), rows(10, 21), rows(10, 21), rows(30)):
         append_new_rows(batch, path, ["year"])
     assert sorted(r["day"] for r in spark.read.parquet(path).collect()) == [10, 20, 21, 30]
+
+
+def test_sums_of_a_replayed_batch_count_once(spark, scratch):
+    # Made-up sums; the second batch is written twice, as after a stop before its end was noted.
+    def sums(*rows):
+        return spark.createDataFrame(rows, "day int, rows long, amount decimal(38,2)")
+    for epoch, batch in ((0, sums((1, 2, None), (None, 1, 5))), (1, sums((1, 3, 4), (2, 1, 1))), (1, sums((1, 3, 4), (2, 1, 1)))):
+        add_sums(batch, epoch, f"{scratch}/t", ["day"])
+    assert sorted(map(tuple, read_result(spark, f"{scratch}/t").collect()), key=str) == [(1, 5, 4), (2, 1, 1), (None, 1, 5)]
