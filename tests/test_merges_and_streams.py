@@ -172,6 +172,7 @@ def test_city_months_follow_a_stream_and_its_names(spark, data_root, scratch):
     names = city_names(t.dim_city)
     sales = cleaned_sales(t.sales).filter("month_start is not null").join(names, F.col("city_id") == F.col("_dim_city_id"), "left")
     expected = sales.groupBy("city_name", "month_start").agg(F.count("*").alias("rows"), F.sum("net_circulation"), F.sum("copies_sold"))
+    assert not os.path.exists(f"{scratch}/ckpt/state")  # the result holds all sums
     got = read_result(spark, f"{scratch}/out")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
