@@ -206,3 +206,11 @@ def test_sums_of_a_replayed_batch_count_once(spark, scratch):
     for epoch, batch in ((0, sums((1, 2, None), (None, 1, 5))), (1, sums((1, 3, 4), (2, 1, 1))), (1, sums((1, 3, 4), (2, 1, 1)))):
         add_sums(batch, epoch, f"{scratch}/t", ["day"])
     assert sorted(map(tuple, read_result(spark, f"{scratch}/t").collect()), key=str) == [(1, 5, 4), (2, 1, 1), (None, 1, 5)]
+
+
+def test_a_stream_of_sums_keeps_no_state_besides_its_result(spark, data_root, scratch):
+    feed, source = f"{scratch}/feed", os.path.join(data_root, "odd", "fact_print_sales.parquet")
+    _land(feed, source, 0, 3, 3)
+    jobs.sales_quality_monitor(spark, feed, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1).awaitTermination()
+    assert not os.path.exists(f"{scratch}/ckpt/state")
+    assert read_result(spark, f"{scratch}/out").agg(F.sum("rows")).first()[0] == spark.read.parquet(source).count()
