@@ -27,16 +27,14 @@ def add_sums(batch: DataFrame, epoch_id: int, target: str, keys: list[str]) -> D
     return spark.read.schema(batch.schema).parquet(path)
 
 
-def load_days(batch: DataFrame) -> Column:
-    """A condition for rows loaded on one of the UTC days on which rows of ``batch`` were.
+def load_days(days: set[int]) -> Column:
+    """A condition for rows loaded on one of ``days``, which count from 1970 in UTC.
 
     It is made of ranges of ``reported_at``, one for each run of days, so the scan skips files
     and row groups of all other days.  The days are bounded by the calendar, not by the rows.
     """
-    day = F.floor(F.unix_micros("reported_at") / F.lit(_DAY)).cast("long")
-    days = sorted(r[0] for r in batch.select(day).distinct().collect() if r[0] is not None)
     ranges: list[list[int]] = []
-    for d in days:
+    for d in sorted(days):
         if ranges and ranges[-1][1] == d:
             ranges[-1][1] = d + 1
         else:
@@ -54,24 +52,29 @@ def append_new_rows(batch: DataFrame, target: str, partition_by: list[str]) -> N
     row doesn't cause a read of the days between.
     """
     spark = batch.sparkSession
-    batch = batch.distinct().persist()
+    batch = batch.persist()  # read for its days and partitions, too
     if not batch.isEmpty():
-        new = batch
+        rows = batch.withColumn("_known", F.lit(False))
         files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
         if files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(files):
-            new = batch.subtract(stored_alike(batch, target, partition_by))
-        new.write.mode("append").partitionBy(*partition_by).parquet(target)
+            rows = rows.unionByName(stored_alike(batch, target, partition_by).withColumn("_known", F.lit(True)))
+        # One grouping finds both repeated and known rows, without sorting them.
+        new = rows.groupBy(*batch.columns).agg(F.max("_known").alias("_known")).filter("not _known").drop("_known")
+        # Few files for each batch, since every later batch lists them all.
+        new.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
     batch.unpersist()
 
 
 def stored_alike(batch: DataFrame, target: str, partition_by: list[str]) -> DataFrame:
     """The stored rows that may equal one of ``batch``: those of its load days and partitions."""
     stored = batch.sparkSession.read.schema(batch.schema).parquet(target).select(*batch.columns)
-    for column in partition_by:
-        values = [r[0] for r in batch.select(column).distinct().collect()]
-        alike = F.col(column).isin([v for v in values if v is not None])
+    day = F.floor(F.unix_micros("reported_at") / F.lit(_DAY)).cast("long")
+    found = batch.select(day, *partition_by).distinct().collect()
+    for i, column in enumerate(partition_by, 1):
+        values = {r[i] for r in found}
+        alike = F.col(column).isin(sorted(v for v in values if v is not None))
         stored = stored.filter(alike | F.col(column).isNull() if None in values else alike)
-    return stored.filter(load_days(batch) | F.col("reported_at").isNull())
+    return stored.filter(load_days({r[0] for r in found if r[0] is not None}) | F.col("reported_at").isNull())
 
 
 def read_result(spark: SparkSession, target: str) -> DataFrame:

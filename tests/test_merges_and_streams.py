@@ -13,7 +13,7 @@ from pressmetrics.plans import cleaning, editions, merges, merges_sql
 from pressmetrics.plans.common import cleaned_ads, cleaned_sales
 from pressmetrics.plans.quality import missing_print_sales
 from pressmetrics.sources.partitioned import unused_folders
-from pressmetrics.sources.schemas import CLEANED_SCHEMAS
+from pressmetrics.sources.schemas import CLEANED_SCHEMAS, FACT_PRINT_SALES
 from pressmetrics.sources.tables import Tables
 from pressmetrics.sources.versioned import latest_version_number, read_latest, write_version
 from pressmetrics.streaming import jobs
@@ -214,3 +214,12 @@ def test_a_stream_of_sums_keeps_no_state_besides_its_result(spark, data_root, sc
     jobs.sales_quality_monitor(spark, feed, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1).awaitTermination()
     assert not os.path.exists(f"{scratch}/ckpt/state")
     assert read_result(spark, f"{scratch}/out").agg(F.sum("rows")).first()[0] == spark.read.parquet(source).count()
+
+
+def test_rows_of_one_sales_file_reach_all_cores(spark, data_root, scratch):
+    _land(f"{scratch}/feed", os.path.join(data_root, "odd", "fact_print_sales.parquet"), 0, 1, 1)
+    dealt = []
+    feed = jobs.read_feed(spark, f"{scratch}/feed", FACT_PRINT_SALES)
+    (feed.writeStream.option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True)
+         .foreachBatch(lambda batch, epoch: dealt.append(batch.rdd.getNumPartitions())).start().awaitTermination())
+    assert dealt == [spark.sparkContext.defaultParallelism]
