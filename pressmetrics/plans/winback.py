@@ -22,7 +22,7 @@ def ad_winback_list(spark: SparkSession, source, last_quarter: tuple[int, int] =
     sales = cleaned_sales(t.sales).filter(F.col("year") * 4 + F.quarter("month_start") == last)
     printing = sales.filter(F.col("edition_id").isNotNull()).select("edition_id").distinct()
     keys, line = ["edition_id", "ad_category", "year", "quarter_number"], ["edition_id", "ad_category"]
-    amounts = latest_per_key(cleaned_ads(t.ads).dropna(subset=keys), keys, [F.col("reported_at"), F.col("ad_revenue_in_inr")])
+    amounts = latest_per_key(cleaned_ads(t.ads).dropna(subset=keys), keys, ["reported_at", "ad_revenue_in_inr"])
     number = F.col("year") * 4 + F.col("quarter_number")
     booked = (amounts.filter((F.col("ad_revenue_in_inr") > 0) & (number <= last)).join(printing, "edition_id", "left_semi")
               .select(*line, number.alias("_quarter"), "ad_revenue_in_inr"))

@@ -202,7 +202,7 @@ def test_rows_that_arrive_late_or_twice_are_stored_once(spark, scratch):
 def test_sums_of_a_replayed_batch_count_once(spark, scratch):
     # Made-up sums; the second batch is written twice, as after a stop before its end was noted.
     def sums(*rows):
-        return spark.createDataFrame(rows, "day int, rows long, amount decimal(38,2)")
+        return spark.createDataFrame(rows, "day int, rows long, amount long")
     for epoch, batch in ((0, sums((1, 2, None), (None, 1, 5))), (1, sums((1, 3, 4), (2, 1, 1))), (1, sums((1, 3, 4), (2, 1, 1)))):
         add_sums(batch, epoch, f"{scratch}/t", ["day"])
     assert sorted(map(tuple, read_result(spark, f"{scratch}/t").collect()), key=str) == [(1, 5, 4), (2, 1, 1), (None, 1, 5)]
@@ -223,3 +223,11 @@ def test_rows_of_one_sales_file_reach_all_cores(spark, data_root, scratch):
     (feed.writeStream.option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True)
          .foreachBatch(lambda batch, epoch: dealt.append(batch.rdd.getNumPartitions())).start().awaitTermination())
     assert dealt == [spark.sparkContext.defaultParallelism]
+
+
+def test_latest_row_is_the_greatest_by_rank_then_by_all_columns(spark):
+    # Made-up rows: a tie in rank, one with a missing rank, and a repeated row.
+    rows = spark.createDataFrame([(1, 5, "b", 7), (1, 5, "c", 7), (1, None, "z", 9), (2, None, "a", 1), (2, None, None, 1), (2, None, "a", 1)],
+                                 "k int, net int, city string, at int")
+    latest = merges.latest_per_key(rows, ["k"], ["net", "at"])
+    assert sorted(map(tuple, latest.collect())) == [(1, 5, "c", 7), (2, None, "a", 1)]
