@@ -40,15 +40,19 @@ def read_parts(spark: SparkSession, path: str, schema: T.StructType, parts: list
             .parquet(*[f"{path}/data/{folder}" for folder in sorted(wanted)]).select(*schema.names))
 
 
-def replace_parts(rows: DataFrame, path: str, column: str, parts: list) -> None:
-    """Store ``rows`` as the new content of ``parts``, the values of ``column`` that they have."""
+def replace_parts(rows: DataFrame, path: str, column: str, parts: list, dealt: bool = False) -> None:
+    """Store ``rows`` as the new content of ``parts``, the values of ``column`` that they have.
+
+    With ``dealt``, few tasks hold rows of a part already, and no shuffle is needed for that.
+    """
     if not parts:
         return
     spark = rows.sparkSession
     number, folders = _current(spark, path)
     write = f"w{uuid.uuid4().hex[:12]}"
     # Rebalancing gives each part few files, and splits a large part over several tasks.
-    (rows.hint("rebalance", column).withColumn("write", F.lit(write))
+    rows = rows if dealt else rows.hint("rebalance", column)
+    (rows.withColumn("write", F.lit(write))
          .write.mode("append").partitionBy(column, "write").parquet(f"{path}/data"))
     folders |= {str(p): f"{column}={p}/write={write}" for p in parts}
     write_version(spark.createDataFrame(sorted(folders.items()), _MANIFEST).coalesce(1), f"{path}/manifest", number + 1)

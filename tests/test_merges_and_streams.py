@@ -231,3 +231,14 @@ def test_latest_row_is_the_greatest_by_rank_then_by_all_columns(spark):
                                  "k int, net int, city string, at int")
     latest = merges.latest_per_key(rows, ["k"], ["net", "at"])
     assert sorted(map(tuple, latest.collect())) == [(1, 5, "c", 7), (2, None, "a", 1)]
+
+
+def test_versions_of_a_history_need_one_shuffle(spark):
+    rows = spark.createDataFrame([], "edition_id string, month_start date, reported_at timestamp, city_id string, copies_sold long,"
+                                     "copies_returned long, net_circulation long, bucket int, _slice int").union(
+        spark.range(9).selectExpr("string(id)", "date'2021-01-01'", "timestamp'2021-02-01'", "'C'", "1L", "1L", "0L", "int(id % 3)", "int(id % 2)"))
+    dealt_by = ["bucket", "_slice"]
+    latest = merges.latest_per_key(rows.repartition(*dealt_by), [*dealt_by, "edition_id", "month_start", "reported_at"], ["net_circulation"])
+    versions = editions.reported_versions(latest, dealt_by)
+    assert versions._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert versions.filter("version = 1").count() == 9
