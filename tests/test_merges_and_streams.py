@@ -225,6 +225,28 @@ def test_rows_of_one_sales_file_reach_all_cores(spark, data_root, scratch):
     assert dealt == [spark.sparkContext.defaultParallelism]
 
 
+def _before_first_shuffle(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange")[-1]
+
+
+def test_months_of_a_stream_are_parsed_once_per_label(spark):
+    # Made-up rows: two labels of one month, one of none, two spellings of a city and a missing count.
+    at = dt.datetime(2021, 3, 31, 23, 59, 59)
+    sales = tables(spark, sales=[sale("E1", " c1", "Jan-21", 5, 1, 4, at), sale("E2", "C1", "2021/01", 7, 1, 6, at), sale("E2", "C1", "n/a", 7, 1, 6, at),
+                                 sale("E3", "C1", "Feb-21", 2, None, None, at), sale("E3", " ", "Jan-21", 1, 0, 1, dt.datetime(2021, 3, 3))]).sales
+    sums, counts = jobs.city_month_sums(sales), jobs.load_day_counts(sales, 30)
+    assert all("array_position" not in _before_first_shuffle(df) for df in (sums, counts))
+    january, february = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
+    assert sorted(map(tuple, sums.collect()), key=str) == [("C1", january, 2, 10, 12), ("C1", february, 1, None, 2), (None, january, 1, 1, 1)]
+    assert sorted(map(tuple, counts.collect())) == [(dt.date(2021, 3, 3), 1, 1, 0, 0), (dt.date(2021, 3, 31), 4, 2, 1, 2)]
+
+
+def test_a_feed_is_dealt_to_all_cores_without_sorting(spark, data_root, scratch):
+    _land(f"{scratch}/feed", os.path.join(data_root, "odd", "fact_print_sales.parquet"), 0, 1, 1)
+    feed = jobs.read_feed(spark, f"{scratch}/feed", FACT_PRINT_SALES)
+    assert "RepartitionByExpression" in feed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_latest_row_is_the_greatest_by_rank_then_by_all_columns(spark):
     # Made-up rows: a tie in rank, one with a missing rank, and a repeated row.
     rows = spark.createDataFrame([(1, 5, "b", 7), (1, 5, "c", 7), (1, None, "z", 9), (2, None, "a", 1), (2, None, None, 1), (2, None, "a", 1)],
