@@ -2,6 +2,7 @@
 
 import inspect
 import os
+import threading
 
 import pytest
 
@@ -40,3 +41,19 @@ def test_reports_from_summed_sales_equal_those_from_raw_sales(spark, data_root,
             assert own == tuple(pytest.approx(x, abs=1e-5) if isinstance(x, float) else x for x in other), name
     per_city, per_edition = (spark.read.parquet(paths[f"sales_per_{level}"][0]).count() for level in ("city", "edition"))
     assert per_city < per_edition < Tables.of(spark, folder).sales.count()
+
+
+def test_reports_run_side_by_side(spark, data_root, scratch, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # passed only by two reports at a time
+
+    def one(spark, source):
+        both.wait()
+        return spark.range(1)
+
+    def two(spark, source):
+        both.wait()
+        return spark.range(2)
+
+    monkeypatch.setattr(refresh, "DEFAULT_JOBS", [one, two])
+    written = refresh.refresh_reports(spark, os.path.join(data_root, "odd"), f"{scratch}/out")
+    assert {r["output"]: r["rows"] for r in written.collect() if r["output"] in ("one", "two")} == {"one": 1, "two": 2}
