@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,25 +45,29 @@ def load_days(days: set[int]) -> Column:
     return reduce(lambda x, y: x | y, bounds, F.lit(False))
 
 
-def append_new_rows(batch: DataFrame, target: str, partition_by: list[str]) -> None:
+def append_new_rows(batch: DataFrame, target: str, partition_by: list[str],
+                    finished: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
     """Append the distinct rows of ``batch`` that ``target`` doesn't hold yet.
 
+    ``finished`` adds the columns that follow from those of the batch, such as the year of a label.
+    They tell no rows apart, so only rows that are stored get them.
+
     Each row is compared with the stored rows of its own load day and partitions only.  So a row
     counts as known however late it arrives, a replayed batch adds nothing, and one very late
     row doesn't cause a read of the days between.
     """
+    if batch.isEmpty():
+        return
     spark = batch.sparkSession
-    batch = batch.persist()  # read for its days and partitions, too
-    if not batch.isEmpty():
-        rows = batch.withColumn("_known", F.lit(False))
-        files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
-        if files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(files):
-            rows = rows.unionByName(stored_alike(batch, target, partition_by).withColumn("_known", F.lit(True)))
-        # One grouping finds both repeated and known rows, without sorting them.
-        new = rows.groupBy(*batch.columns).agg(F.max("_known").alias("_known")).filter("not _known").drop("_known")
-        # Few files for each batch, since every later batch lists them all.
-        new.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
-    batch.unpersist()
+    rows = batch.withColumn("_known", F.lit(False))
+    files = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(target)
+    if files.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(files):
+        stored = stored_alike(finished(batch), target, partition_by).select(*batch.columns)
+        rows = rows.unionByName(stored.withColumn("_known", F.lit(True)))
+    # One grouping finds both repeated and known rows, without sorting them.
+    new = rows.groupBy(*batch.columns).agg(F.max("_known").alias("_known")).filter("not _known").drop("_known")
+    # Few files for each batch, since every later batch lists them all.
+    finished(new).hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(target)
 
 
 def stored_alike(batch: DataFrame, target: str, partition_by: list[str]) -> DataFrame:

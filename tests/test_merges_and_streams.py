@@ -199,6 +199,25 @@ def test_rows_that_arrive_late_or_twice_are_stored_once(spark, scratch):
     assert sorted(r["day"] for r in spark.read.parquet(path).collect()) == [10, 20, 21, 30]
 
 
+def test_only_stored_rows_get_the_columns_that_follow_from_others(spark, scratch):
+    # Made-up labels; each batch repeats one that is stored already or comes twice.
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def year(label):
+        seen.add(1)
+        return int(label[:4])
+
+    def rows(*labels):
+        return spark.createDataFrame([(label,) for label in labels], "label string").withColumn("reported_at", F.timestamp_seconds(F.lit(0)))
+
+    append_new_rows(rows("2021-Q1", "2021-Q1", "2022-Q1"), f"{scratch}/t", ["year"], lambda batch: batch.withColumn("year", year("label")))
+    assert seen.value == 2
+    append_new_rows(rows("2021-Q1", "2021-Q2"), f"{scratch}/t", ["year"], lambda batch: batch.withColumn("year", year("label")))
+    stored = spark.read.parquet(f"{scratch}/t").select("label", "year").collect()
+    assert sorted(map(tuple, stored)) == [("2021-Q1", 2021), ("2021-Q2", 2021), ("2022-Q1", 2022)]
+
+
 def test_sums_of_a_replayed_batch_count_once(spark, scratch):
     # Made-up sums; the second batch is written twice, as after a stop before its end was noted.
     def sums(*rows):
