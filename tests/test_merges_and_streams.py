@@ -274,6 +274,24 @@ def test_latest_row_is_the_greatest_by_rank_then_by_all_columns(spark):
     assert sorted(map(tuple, latest.collect())) == [(1, 5, "c", 7), (2, None, "a", 1)]
 
 
+def test_latest_rows_are_dealt_to_their_years_by_one_shuffle(spark):
+    # Made-up rows: two reports for each of six keys in two years.
+    rows = spark.range(12).selectExpr("id % 6 as k", "int(2020 + id % 2) as year", "id as at")
+    latest = merges.latest_by_year(rows, ["k", "year"], ["at"]).select("k", "year", "at")
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+    assert sorted(map(tuple, latest.collect())) == [(k, 2020 + k % 2, k + 6) for k in range(6)]
+
+
+def test_a_merge_keeps_no_whole_batch_in_memory(spark, scratch, monkeypatch):
+    # Made-up rows: two with a key and one without.
+    kept, frame = [], type(spark.range(1))
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda df, *level: kept.append(df.count()) or persist(df, *level))
+    sales = tables(spark, sales=[sale("ED1", "C000001", "Jan-21", 5, 1, 4), sale("ED2", "C000001", "Jan-22", 6, 1, 5), sale(None, None, "n/a", 1, 1, 0)]).sales
+    assert merges.merge_print_sales(spark, sales, f"{scratch}/t").count() == 2
+    assert kept == [1]
+
+
 def test_versions_of_a_history_need_one_shuffle(spark):
     rows = spark.createDataFrame([], "edition_id string, month_start date, reported_at timestamp, city_id string, copies_sold long,"
                                      "copies_returned long, net_circulation long, bucket int, _slice int").union(
