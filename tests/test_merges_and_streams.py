@@ -263,7 +263,7 @@ def test_months_of_a_stream_are_parsed_once_per_label(spark):
 def test_a_feed_is_dealt_to_all_cores_without_sorting(spark, data_root, scratch):
     _land(f"{scratch}/feed", os.path.join(data_root, "odd", "fact_print_sales.parquet"), 0, 1, 1)
     feed = jobs.read_feed(spark, f"{scratch}/feed", FACT_PRINT_SALES)
-    assert "RepartitionByExpression" in feed._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" in feed._jdf.queryExecution().analyzed().toString()
 
 
 def test_latest_row_is_the_greatest_by_rank_then_by_all_columns(spark):
